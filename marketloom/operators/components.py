@@ -50,6 +50,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
     Raises if the round limit is reached before a fixed point.
     """
+    from marketloom.session import checkpoint_root
+    checkpoint_root(edges.sparkSession)
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
