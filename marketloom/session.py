@@ -27,6 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, laptops) may use its own scratch folder.
+        import tempfile
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="marketloom-ckpt-"))
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
