@@ -84,9 +84,12 @@ ORDER_CATEGORICAL = ["category", "channel"]
 RISK_TIERS = ((0.10, "low"), (0.25, "medium"))
 
 
-def order_model_rows(ords: DataFrame, cust: DataFrame) -> DataFrame:
-    """Order feature rows (customer defaults filled) with a double label."""
-    feats = returns.order_risk_frame(ords, cust)
+def order_model_rows(ords: DataFrame, cust: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+    """Order feature rows (customer defaults filled) with a double label.
+
+    ``snapshot`` is a stored customer_snapshot; by default it is built from ``ords``.
+    """
+    feats = returns.order_risk_frame(ords, cust, snapshot)
     return feats.select(
         "order_id", "order_date", *[F.col(c).cast("double").alias(c) for c in ORDER_NUMERIC],
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in ORDER_CATEGORICAL],
@@ -149,9 +152,17 @@ FRAUD_COST_FP = 5.0
 FRAUD_COST_FN = 50.0
 
 
-def fraud_model_rows(spark: SparkSession, folder: str) -> DataFrame:
-    feats = returns.fraud_features_all(spark, folder)
-    return feats.select(
+def fraud_base_and_medians(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Unfilled fraud features of every return and the one-row table of their medians."""
+    cust, rets, ords = returns.customers(spark, folder), returns.returns_table(spark, folder), returns.orders(spark, folder)
+    graph = returns.graph_features(rets, returns.identity_counts(cust), returns.components_frame(cust))
+    base = returns.fraud_base(rets, ords, cust, graph)
+    return base, returns.feature_medians(base)
+
+
+def fraud_rows(features_frame: DataFrame) -> DataFrame:
+    """Median-filled fraud features as doubles with label and cost weight."""
+    return features_frame.select(
         "return_id", "return_date", *[F.col(c).cast("double").alias(c) for c in returns.FRAUD_FEATURES],
         F.col("is_fraud").cast("double").alias("label"),
         F.when(F.col("is_fraud"), F.lit(FRAUD_WEIGHT)).otherwise(F.lit(1.0)).alias("weight"))
@@ -227,9 +238,12 @@ def fraud_flags(spark: SparkSession, folder: str, model_path: str | None = None,
                 out_path: str | None = None) -> DataFrame:
     """Train, store and apply the cost-weighted fraud model to every distinct return."""
     from marketloom.session import work_path
-    rows = fraud_model_rows(spark, folder).persist()
-    model, threshold, _ = train_fraud(rows)
+    base, medians = fraud_base_and_medians(spark, folder)
     store = _store(spark, "fraud_flags", model_path)
+    medians.write.mode("overwrite").parquet(f"{store}/medians")
+    medians = spark.read.parquet(f"{store}/medians")
+    rows = fraud_rows(returns.fill_medians(base, medians)).persist()
+    model, threshold, _ = train_fraud(rows)
     save_model(model, f"{store}/pipeline")
     save_threshold(spark, threshold, f"{store}/threshold")
     path = out_path or work_path(spark, "flagged_returns")
@@ -382,3 +396,44 @@ def conversion_model(spark: SparkSession, folder: str, model_path: str | None =
     return scored.select("session_id", "option", "p_convert",
                          pricing.expected_margin(F.col("p_convert"), F.col("cart_value"),
                                                  F.col("_menu_price")).alias("expected_margin"))
+
+
+# ---------------------------------------------------------------- model storage
+
+def _compare(first: DataFrame, second: DataFrame, key: str, value: str, label: str) -> DataFrame:
+    a = first.select(key, F.col(value).alias("_a"), F.col(label).alias("_la"))
+    b = second.select(key, F.col(value).alias("_b"), F.col(label).alias("_lb"))
+    differs = (F.col("_a") != F.col("_b")) | (F.col("_la") != F.col("_lb")) | F.col("_b").isNull()
+    return a.join(b, key, "left").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(differs).alias("n_different"),
+        F.coalesce(F.max(F.abs(F.col("_a") - F.col("_b"))), F.lit(0.0)).alias("max_abs_diff"))
+
+
+def model_roundtrip(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fit the return and fraud models, store them, reload them and rescore every row.
+
+    One row per model: rows scored, rows whose reloaded score or label
+    differs, and the largest score difference (both 0 when storage is exact).
+    """
+    from marketloom.session import run_path
+    store = store or run_path(spark, "model_roundtrip")
+    orders_rows = order_model_rows(returns.orders(spark, folder), returns.customers(spark, folder)).persist()
+    ret_model, _ = train_return_likelihood(orders_rows)
+    save_model(ret_model, f"{store}/return_likelihood")
+    reloaded = PipelineModel.load(f"{store}/return_likelihood")
+    ret = _compare(score_orders(ret_model, orders_rows), score_orders(reloaded, orders_rows),
+                   "order_id", "return_probability", "risk_tier")
+
+    base, medians = fraud_base_and_medians(spark, folder)
+    fraud_rows_df = fraud_rows(returns.fill_medians(base, medians)).persist()
+    fr_model, threshold, _ = train_fraud(fraud_rows_df)
+    save_model(fr_model, f"{store}/fraud/pipeline")
+    save_threshold(spark, threshold, f"{store}/fraud/threshold")
+    fr_loaded, th_loaded = load_fraud_model(spark, f"{store}/fraud")
+    first = score_returns(fr_model, threshold, fraud_rows_df).withColumn(
+        "_flags", F.concat_ws("|", F.col("is_flagged").cast("string"), "reason_1", "reason_2"))
+    second = score_returns(fr_loaded, th_loaded, fraud_rows_df).withColumn(
+        "_flags", F.concat_ws("|", F.col("is_flagged").cast("string"), "reason_1", "reason_2"))
+    fraud = _compare(first, second, "return_id", "fraud_probability", "_flags")
+    return ret.select(F.lit("return_likelihood").alias("model"), "*").unionByName(
+        fraud.select(F.lit("fraud_flags").alias("model"), "*"))

@@ -62,8 +62,14 @@ def point_in_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return point_in_time(orders(spark, folder))
 
 
-def order_risk_frame(ords: DataFrame, cust: DataFrame) -> DataFrame:
-    roll = rollup_frame(cust, ords).join(cust.select("customer_id", "account_age_days"), "customer_id")
+def customer_snapshot(cust: DataFrame, ords: DataFrame) -> DataFrame:
+    """Per-customer order history and account age, as known from all of ``ords``."""
+    return rollup_frame(cust, ords).join(cust.select("customer_id", "account_age_days"), "customer_id")
+
+
+def order_risk_frame(ords: DataFrame, cust: DataFrame, snapshot: DataFrame | None = None) -> DataFrame:
+    """Order feature rows; ``snapshot`` (customer_snapshot) defaults to one built from ``ords``."""
+    roll = customer_snapshot(cust, ords) if snapshot is None else snapshot
     out = ords.join(roll, "customer_id", "left")
     return out.select(
         "order_id", "customer_id", "order_date", "item_price", "quantity", "category", "channel",
@@ -136,7 +142,14 @@ MEDIAN_FILLED = ["item_price", "account_age_days", "total_orders", "total_return
 def fraud_feature_frame(rets: DataFrame, ords: DataFrame, cust: DataFrame, graph: DataFrame,
                         medians: DataFrame | None = None) -> DataFrame:
     """Fourteen fraud features per return; ``medians`` (one row) fills gaps, else this table's medians."""
-    roll = rollup_frame(cust, ords).join(cust.select("customer_id", "account_age_days"), "customer_id")
+    base = fraud_base(rets, ords, cust, graph)
+    return fill_medians(base, feature_medians(base) if medians is None else medians)
+
+
+def fraud_base(rets: DataFrame, ords: DataFrame, cust: DataFrame, graph: DataFrame,
+               snapshot: DataFrame | None = None) -> DataFrame:
+    """Fraud features per return before median filling (``snapshot``: customer_snapshot)."""
+    roll = customer_snapshot(cust, ords) if snapshot is None else snapshot
     base = rets.join(ords.select("order_id", "item_price", "category", "quantity"), "order_id", "left") \
         .join(roll, "customer_id", "left").join(graph.drop("customer_id"), "return_id", "left")
     base = base.select(
@@ -151,8 +164,11 @@ def fraud_feature_frame(rets: DataFrame, ords: DataFrame, cust: DataFrame, graph
           ("shared_address_count", "shared_payment_count", "component_size")],
         F.when(F.col("exchange_requested"), 1).otherwise(0).alias("exchange_requested"),
         F.col("quantity").cast("double"))
-    if medians is None:
-        medians = feature_medians(base)
+    return base
+
+
+def fill_medians(base: DataFrame, medians: DataFrame) -> DataFrame:
+    """Fill gaps of the median-filled features from a one-row table of medians."""
     out = base.crossJoin(F.broadcast(medians))
     for c in MEDIAN_FILLED:
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_med_{c}")))
