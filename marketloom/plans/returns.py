@@ -298,6 +298,14 @@ def split_by_time_rank(spark: SparkSession, folder: str) -> DataFrame:
     return time_rank_split(ords, "order_date", "order_id").select("order_id", "part")
 
 
+def sample_exact(spark: SparkSession, folder: str, share: float = 0.2, seed: str = "holdout-42") -> DataFrame:
+    """Exact-size seeded holdout of distinct orders, max(1, floor(share * n)) rows, and the rest."""
+    from marketloom.operators.sampling import exact_sample
+    ords = orders(spark, folder).select("order_id")
+    tagged = exact_sample(ords, "order_id", share, seed, flag="_held")
+    return tagged.select("order_id", F.when(F.col("_held"), "holdout").otherwise("rest").alias("part"))
+
+
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     ords = orders(spark, folder).where(F.col("item_price").isNotNull())
     return ords.groupBy("category").agg(

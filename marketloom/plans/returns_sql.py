@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the returns and fraud jobs."""
 
+from marketloom.functions.columns import seeded_uniform_sql
+
 BASE_CTE = """
 ords AS (SELECT DISTINCT * FROM order_lines),
 rets AS (SELECT DISTINCT * FROM return_requests),
@@ -194,3 +196,14 @@ b AS (SELECT is_fraud, CAST(least(floor(least(CAST(days_to_return AS DOUBLE), 60
 SELECT is_fraud, bin, COUNT(*) AS n, COUNT(*) / (SELECT COUNT(*) FROM r x WHERE x.is_fraud = b.is_fraud) AS density
 FROM b GROUP BY is_fraud, bin
 """
+
+
+SAMPLE_EXACT_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id FROM order_lines),
+r AS (
+  SELECT order_id, ROW_NUMBER() OVER (ORDER BY {seeded_uniform_sql('order_id', 'holdout-42')}, order_id) AS rn,
+         COUNT(*) OVER () AS n
+  FROM o
+)
+SELECT order_id, CASE WHEN rn <= greatest(1, floor(0.2 * n)) THEN 'holdout' ELSE 'rest' END AS part FROM r
+"""
