@@ -56,28 +56,79 @@ def add_lags(df: DataFrame, lags=LAGS, target: str = "sales") -> DataFrame:
     return df.withColumns({f"{target}_lag_{k}": F.lag(target, k).over(w) for k in lags})
 
 
+def add_running_totals(df: DataFrame, target: str = "sales", prefix: str = "_run") -> DataFrame:
+    """Running count, sum and sum of squares of the non-null ``target`` values of each series.
+
+    A frame from the series start to the current row is evaluated
+    incrementally, so these cost O(1) per row; every trailing-window mean and
+    deviation is then a difference of two lagged running totals. Integer
+    sales keep the sums exact.
+    """
+    w = demand.series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col(target).cast("double")
+    return df.withColumns({
+        f"{prefix}_n": F.count(x).over(w),
+        f"{prefix}_s": F.coalesce(F.sum(x).over(w), F.lit(0.0)),
+        f"{prefix}_q": F.coalesce(F.sum(x * x).over(w), F.lit(0.0)),
+    })
+
+
+def _frame_total(col: str, near: int, far: int):
+    """Total of a running column over rows t-far+1 .. t-near (0 where the frame has no rows)."""
+    w = demand.series_window()
+    at_near = F.col(col) if near == 0 else F.lag(col, near).over(w)
+    return F.coalesce(at_near, F.lit(0)) - F.coalesce(F.lag(col, far).over(w), F.lit(0))
+
+
+def _frame_stats(near: int, far: int, prefix: str = "_run"):
+    """(count, mean, sample deviation) of the non-null values in rows t-far+1 .. t-near."""
+    n = _frame_total(f"{prefix}_n", near, far)
+    s = _frame_total(f"{prefix}_s", near, far)
+    q = _frame_total(f"{prefix}_q", near, far)
+    mean = F.when(n > 0, s / n)
+    var = F.when(n > 1, F.greatest((n * q - s * s) / (n * (n - 1)), F.lit(0.0)))
+    return n, mean, F.sqrt(var)
+
+
 def add_rolling(df: DataFrame, windows=ROLL_WINDOWS, target: str = "sales") -> DataFrame:
     """Mean and sample deviation over the previous w rows, current row excluded."""
+    out = add_running_totals(df, target)
     cols = {}
     for wdw in windows:
-        frame = demand.series_window().rowsBetween(-wdw, -1)
-        cols[f"{target}_roll_{wdw}_mean"] = F.avg(target).over(frame)
-        cols[f"{target}_roll_{wdw}_std"] = F.stddev_samp(target).over(frame)
-    return df.withColumns(cols)
+        _, mean, std = _frame_stats(1, wdw + 1)
+        cols[f"{target}_roll_{wdw}_mean"] = mean
+        cols[f"{target}_roll_{wdw}_std"] = std
+    return out.withColumns(cols).drop("_run_n", "_run_s", "_run_q")
 
 
 def add_rolling_shifted(df: DataFrame, windows=SHIFTED_WINDOWS, shift: int = SHIFT,
-                        target: str = "sales") -> DataFrame:
-    """Mean, sample deviation and max of rows t-shift-w+1 .. t-shift, needing max(1, w//2) values."""
+                        target: str = "sales", block: int = 7) -> DataFrame:
+    """Mean, sample deviation and max of rows t-shift-w+1 .. t-shift, needing max(1, w//2) values.
+
+    Means and deviations come from running totals. A maximum over a window
+    whose width is a multiple of ``block`` is the largest of the block-wide
+    maxima ending every ``block`` rows inside it, so no frame wider than
+    ``block`` rows is ever re-aggregated.
+    """
+    out = add_running_totals(df, target)
+    w = demand.series_window()
+    blocked = all(wdw % block == 0 for wdw in windows)
+    if blocked:
+        out = out.withColumn("_run_m", F.max(F.col(target).cast("double")).over(
+            w.rowsBetween(-(block - 1), Window.currentRow)))
     cols = {}
     for wdw in windows:
-        frame = demand.series_window().rowsBetween(-(shift + wdw - 1), -shift)
-        n = F.count(target).over(frame)
+        n, mean, std = _frame_stats(shift, shift + wdw)
         enough = n >= max(1, wdw // 2)
-        cols[f"{target}_rmean_{wdw}"] = F.when(enough, F.avg(target).over(frame))
-        cols[f"{target}_rstd_{wdw}"] = F.when(enough & (n >= 2), F.stddev_samp(target).over(frame))
-        cols[f"{target}_rmax_{wdw}"] = F.when(enough, F.max(target).over(frame).cast("double"))
-    return df.withColumns(cols)
+        cols[f"{target}_rmean_{wdw}"] = F.when(enough, mean)
+        cols[f"{target}_rstd_{wdw}"] = F.when(enough & (n >= 2), std)
+        if blocked:
+            parts = [F.lag("_run_m", shift + block * k).over(w) for k in range(wdw // block)]
+            biggest = parts[0] if len(parts) == 1 else F.greatest(*parts)
+        else:
+            biggest = F.max(F.col(target).cast("double")).over(w.rowsBetween(-(shift + wdw - 1), -shift))
+        cols[f"{target}_rmax_{wdw}"] = F.when(enough, biggest)
+    return out.withColumns(cols).drop("_run_n", "_run_s", "_run_q", "_run_m")
 
 
 def add_price(df: DataFrame, ref_window: int = 28) -> DataFrame:
@@ -167,6 +218,17 @@ def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     return code_table(series)
 
 
+def stored_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code table, computed once and checkpointed to the shared folder.
+
+    Every code column is looked up in it twice; without the checkpoint each
+    lookup would rescan and deduplicate the wide sales table.
+    """
+    from marketloom.session import checkpoint_root
+    checkpoint_root(spark)
+    return category_codes(spark, folder).checkpoint()
+
+
 FEATURE_ORDER = (
     ["day_of_week", "day_of_month", "day_of_year", "week_of_year", "month", "quarter", "year", "is_weekend"]
     + [f"fourier_{p}_{f}_{k}" for k in range(1, FOURIER_ORDER + 1) for p in ("weekly", "annual")
@@ -194,5 +256,5 @@ def build_matrix(long_enriched: DataFrame, codes: DataFrame, drop_incomplete: bo
 
 def forecast_matrix(spark: SparkSession, folder: str) -> DataFrame:
     long = demand.long_sales_enriched(spark, folder)
-    codes = category_codes(spark, folder)
+    codes = stored_codes(spark, folder)
     return build_matrix(long, codes).select("id", "date", "sales", *FEATURE_ORDER)
