@@ -86,3 +86,13 @@ g AS (SELECT CASE WHEN i = 199 THEN 10.0e0 ELSE 0.1e0 + i * ((10.0e0 - 0.1e0) /
 SELECT id, g.cost_ratio, greatest(mu * 7.0 + {ZR} * greatest(sigma * sqrt(7.0), 1e-9), 0.0) AS newsvendor_q
 FROM prof, g
 """
+
+
+LATEST_PER_KEY_SQL = """
+SELECT store_id, item_id, request_id, current_inventory, lead_time_days, service_level, requested_at, n_requests
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY store_id, item_id ORDER BY requested_at DESC, request_id DESC) AS rn,
+         COUNT(*) OVER (PARTITION BY store_id, item_id) AS n_requests
+  FROM stock_requests
+) WHERE rn = 1
+"""

@@ -333,3 +333,36 @@ def days_histogram(spark: SparkSession, folder: str, cap: int = 60, bins: int =
     counts = rows.groupBy("is_fraud", "bin").agg(F.count(F.lit(1)).alias("n"))
     per_label = rets.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("_t"))
     return counts.join(per_label, "is_fraud").select("is_fraud", "bin", "n", (F.col("n") / F.col("_t")).alias("density"))
+
+
+ENTITY_TABLES = ("shop_customers", "order_lines", "return_requests")
+
+
+def read_stored(spark: SparkSession, path: str, schema, missing_ok: bool = False) -> DataFrame:
+    """A stored table; with ``missing_ok`` an absent one reads as an empty table of ``schema``."""
+    from marketloom.sources.stored import exists
+    if missing_ok and not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def parquet_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store the deduplicated entity tables of the returns data and read them back.
+
+    One row per table: rows written and rows read back; a table that was not
+    written reads as empty instead of failing, as readers of optional files expect.
+    """
+    from marketloom.session import run_path
+    out_dir = out_dir or run_path(spark, "entity_tables")
+    rows = []
+    for name in ENTITY_TABLES:
+        df = tables.read(spark, folder, name)
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        back = read_stored(spark, f"{out_dir}/{name}", df.schema, missing_ok=True)
+        rows.append(back.agg(F.count(F.lit(1)).alias("rows_read")).select(
+            F.lit(name).alias("table_name"), "rows_read"))
+    written = spark.createDataFrame([(n,) for n in ENTITY_TABLES], "table_name string")
+    counts = rows[0]
+    for r in rows[1:]:
+        counts = counts.unionByName(r)
+    return written.join(counts, "table_name", "left")

@@ -207,3 +207,10 @@ r AS (
 )
 SELECT order_id, CASE WHEN rn <= greatest(1, floor(0.2 * n)) THEN 'holdout' ELSE 'rest' END AS part FROM r
 """
+
+
+PARQUET_ROUNDTRIP_SQL = """
+SELECT 'shop_customers' AS table_name, COUNT(*) AS rows_read FROM shop_customers
+UNION ALL SELECT 'order_lines', COUNT(*) FROM (SELECT DISTINCT order_id FROM order_lines)
+UNION ALL SELECT 'return_requests', COUNT(*) FROM (SELECT DISTINCT return_id FROM return_requests)
+"""
