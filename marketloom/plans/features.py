@@ -240,6 +240,20 @@ FEATURE_ORDER = (
 )
 
 
+SALES_FEATURES = [c for c in FEATURE_ORDER if c.startswith("sales_")]
+FIXED_FEATURES = [c for c in FEATURE_ORDER if not c.startswith("sales_")]
+
+
+def fixed_features(long_enriched: DataFrame, codes: DataFrame) -> DataFrame:
+    """Features that do not depend on sales: calendar, Fourier, price, event and code columns."""
+    return apply_codes(add_event_flags(add_price(add_fourier(add_calendar(long_enriched)))), codes)
+
+
+def sales_features(long: DataFrame) -> DataFrame:
+    """Features computed from past sales: lags and shifted rolling statistics."""
+    return add_rolling_shifted(add_lags(long))
+
+
 def build_matrix(long_enriched: DataFrame, codes: DataFrame, drop_incomplete: bool = True) -> DataFrame:
     """All feature groups on one series window; rows without every lag dropped."""
     df = add_calendar(long_enriched)
