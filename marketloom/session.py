@@ -20,6 +20,34 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
+PARTITION_BYTES = 256 << 20
+BROADCAST_BYTES = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def recommended_conf(input_bytes: int | None = None, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of table data.
+
+    Scans split files into ``partition_bytes`` pieces; the initial shuffle
+    width gives about one such piece per shuffle partition (AQE then merges
+    small ones and splits skewed join partitions); only tables below
+    ``BROADCAST_BYTES`` are broadcast automatically.
+    """
+    conf = dict(RECOMMENDED_CONF)
+    conf["spark.sql.files.maxPartitionBytes"] = str(partition_bytes)
+    conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(partition_bytes)
+    conf["spark.sql.autoBroadcastJoinThreshold"] = str(BROADCAST_BYTES)
+    if input_bytes:
+        width = -(-int(input_bytes) // partition_bytes)
+        conf["spark.sql.shuffle.partitions"] = str(min(MAX_SHUFFLE_PARTITIONS, max(200, width)))
+    return conf
+
+
+def configure(builder: SparkSession.Builder, input_bytes: int | None = None) -> SparkSession.Builder:
+    """Apply ``recommended_conf`` to a session builder."""
+    for key, value in recommended_conf(input_bytes).items():
+        builder = builder.config(key, value)
+    return builder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
