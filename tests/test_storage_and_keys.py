@@ -44,3 +44,12 @@ def test_metric_files_stack_with_duplicates(spark):
     assert back.count() == 8
     assert back.where((F.col("model") == "B") & (F.col("metric") == "wmape")).where(
         F.col("value").isNull()).count() == 2
+
+
+def test_session_settings_scale_with_input():
+    from marketloom.session import MAX_SHUFFLE_PARTITIONS, recommended_conf
+    small, large = recommended_conf(10 ** 9), recommended_conf(100 * 2 ** 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert large["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert "spark.sql.shuffle.partitions" not in recommended_conf()
