@@ -366,3 +366,32 @@ def parquet_roundtrip(spark: SparkSession, folder: str, out_dir: str | None = No
     for r in rows[1:]:
         counts = counts.unionByName(r)
     return written.join(counts, "table_name", "left")
+
+
+RING_MIN_SIZE = 3
+
+
+def ring_alerts(spark: SparkSession, folder: str, min_size: int = RING_MIN_SIZE) -> DataFrame:
+    """Identity rings for review: every component of at least ``min_size`` customers.
+
+    Per component: its size, the returns of its members, how many carry the
+    fraud label and their share, and the value refunded (price times
+    quantity of the returned orders). Returns are aggregated per component
+    with map-side combining, so one very large ring is a single group of
+    partial sums, never a single task holding its rows.
+    """
+    comps = components_frame(customers(spark, folder))
+    rets = returns_table(spark, folder).select("return_id", "customer_id", "order_id", "is_fraud")
+    ords = orders(spark, folder).select("order_id", "item_price", "quantity")
+    per_return = rets.join(comps.select("customer_id", "component_id"), "customer_id").join(ords, "order_id", "left")
+    agg = per_return.groupBy("component_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("is_fraud")).alias("_f"),
+        F.sum(F.col("item_price") * F.col("quantity")).alias("_v"))
+    rings = comps.where(F.col("component_size") >= min_size).select("component_id", "component_size").distinct()
+    out = rings.join(agg, "component_id", "left")
+    return out.select(
+        "component_id", F.col("component_size").cast("long").alias("component_size"),
+        F.coalesce("_n", F.lit(0)).cast("long").alias("n_returns"),
+        F.coalesce("_f", F.lit(0)).cast("long").alias("n_fraud_returns"),
+        F.try_divide(F.col("_f").cast("double"), F.col("_n").cast("double")).alias("fraud_share"),
+        F.coalesce(F.col("_v").cast("double"), F.lit(0.0)).alias("refund_value"))

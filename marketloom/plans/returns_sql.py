@@ -214,3 +214,20 @@ SELECT 'shop_customers' AS table_name, COUNT(*) AS rows_read FROM shop_customers
 UNION ALL SELECT 'order_lines', COUNT(*) FROM (SELECT DISTINCT order_id FROM order_lines)
 UNION ALL SELECT 'return_requests', COUNT(*) FROM (SELECT DISTINCT return_id FROM return_requests)
 """
+
+
+RING_ALERTS_SQL = "WITH " + BASE_CTE + """,
+per_return AS (
+  SELECT k.component_id, r.return_id, r.is_fraud, o.item_price, o.quantity
+  FROM rets r JOIN comp k USING (customer_id) LEFT JOIN ords o USING (order_id)
+),
+rings AS (SELECT DISTINCT component_id, component_size FROM comp WHERE component_size >= 3)
+SELECT g.component_id, CAST(g.component_size AS BIGINT) AS component_size,
+  CAST(COUNT(p.return_id) AS BIGINT) AS n_returns,
+  CAST(COUNT(p.return_id) FILTER (WHERE p.is_fraud) AS BIGINT) AS n_fraud_returns,
+  CASE WHEN COUNT(p.return_id) > 0
+       THEN CAST(COUNT(p.return_id) FILTER (WHERE p.is_fraud) AS DOUBLE) / COUNT(p.return_id) END AS fraud_share,
+  COALESCE(CAST(SUM(p.item_price * p.quantity) AS DOUBLE), 0.0) AS refund_value
+FROM rings g LEFT JOIN per_return p USING (component_id)
+GROUP BY g.component_id, g.component_size
+"""

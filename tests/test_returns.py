@@ -21,6 +21,9 @@ CASES = [
     (returns.numeric_profile, returns_sql.NUMERIC_PROFILE_SQL),
     (returns.value_shares, returns_sql.VALUE_SHARES_SQL),
     (returns.days_histogram, returns_sql.DAYS_HISTOGRAM_SQL),
+    (returns.sample_exact, returns_sql.SAMPLE_EXACT_SQL),
+    (returns.parquet_roundtrip, returns_sql.PARQUET_ROUNDTRIP_SQL),
+    (returns.ring_alerts, returns_sql.RING_ALERTS_SQL),
 ]
 
 

@@ -53,3 +53,9 @@ def test_session_settings_scale_with_input():
     assert large["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert "spark.sql.shuffle.partitions" not in recommended_conf()
+
+
+def test_metrics_export_matches_reference(spark, odd_dir):
+    from marketloom.plans import exports, exports_sql
+    from tests.compare import assert_same, duck
+    assert_same(exports.metrics_export(spark, odd_dir), duck(odd_dir), exports_sql.METRICS_EXPORT_SQL, tol=1e-7)
