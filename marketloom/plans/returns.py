@@ -395,3 +395,15 @@ def ring_alerts(spark: SparkSession, folder: str, min_size: int = RING_MIN_SIZE)
         F.coalesce("_f", F.lit(0)).cast("long").alias("n_fraud_returns"),
         F.try_divide(F.col("_f").cast("double"), F.col("_n").cast("double")).alias("fraud_share"),
         F.coalesce(F.col("_v").cast("double"), F.lit(0.0)).alias("refund_value"))
+
+
+def return_reason_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Returns per week (Monday start), category and reason code, with the reason's share of that
+    week's returns in the category. Returns of unknown orders have no category and are left out."""
+    rets = returns_table(spark, folder).select("order_id", "reason_code", "return_date")
+    r = rets.join(orders(spark, folder).select("order_id", "category"), "order_id")
+    week = F.date_trunc("week", F.col("return_date")).cast("date").alias("week")
+    per = r.groupBy(week, "category", "reason_code").agg(F.count(F.lit(1)).alias("n_returns"))
+    total = F.sum("n_returns").over(Window.partitionBy("week", "category"))
+    return per.select("week", "category", "reason_code", "n_returns",
+                      (F.col("n_returns") / total).alias("share_of_week"))

@@ -231,3 +231,15 @@ SELECT g.component_id, CAST(g.component_size AS BIGINT) AS component_size,
 FROM rings g LEFT JOIN per_return p USING (component_id)
 GROUP BY g.component_id, g.component_size
 """
+
+
+RETURN_REASON_TRENDS_SQL = "WITH " + BASE_CTE + """,
+per AS (
+  SELECT CAST(date_trunc('week', r.return_date) AS DATE) AS week, o.category, r.reason_code,
+         CAST(COUNT(*) AS BIGINT) AS n_returns
+  FROM rets r JOIN ords o USING (order_id) GROUP BY 1, 2, 3
+)
+SELECT week, category, reason_code, n_returns,
+       n_returns / SUM(n_returns) OVER (PARTITION BY week, category) AS share_of_week
+FROM per
+"""

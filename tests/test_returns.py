@@ -24,6 +24,7 @@ CASES = [
     (returns.sample_exact, returns_sql.SAMPLE_EXACT_SQL),
     (returns.parquet_roundtrip, returns_sql.PARQUET_ROUNDTRIP_SQL),
     (returns.ring_alerts, returns_sql.RING_ALERTS_SQL),
+    (returns.return_reason_trends, returns_sql.RETURN_REASON_TRENDS_SQL),
 ]
 
 
