@@ -105,9 +105,9 @@ def write_long_sales(long: DataFrame, path: str) -> None:
 
 def ingest_store_sales(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Validate wide sales, write the enriched long table by store and read it back."""
-    from marketloom.session import work_path
+    from marketloom.session import run_path
     long = long_sales_enriched(spark, folder).select(*INGEST_COLUMNS)
-    path = out_path or work_path(spark, "long_sales")
+    path = out_path or run_path(spark, "long_sales")
     write_long_sales(long, path)
     return spark.read.parquet(path).select(*INGEST_COLUMNS)
 

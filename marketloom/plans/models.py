@@ -73,8 +73,8 @@ def roc_auc(scored: DataFrame, score: str, label: str) -> float:
 
 
 def _store(spark: SparkSession, name: str, path: str | None) -> str:
-    from marketloom.session import work_path
-    return path or work_path(spark, "models", name)
+    from marketloom.session import run_path
+    return path or run_path(spark, f"model-{name}")
 
 
 # ------------------------------------------------------------ return likelihood
@@ -135,11 +135,11 @@ def train_return_likelihood(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
 def return_likelihood(spark: SparkSession, folder: str, model_path: str | None = None,
                       out_path: str | None = None) -> DataFrame:
     """Train, store and apply the calibrated return-probability model to every distinct order."""
-    from marketloom.session import work_path
+    from marketloom.session import run_path
     rows = order_model_rows(returns.orders(spark, folder), returns.customers(spark, folder)).persist()
     model, _ = train_return_likelihood(rows)
     save_model(model, _store(spark, "return_likelihood", model_path))
-    path = out_path or work_path(spark, "scored_orders")
+    path = out_path or run_path(spark, "scored_orders")
     score_orders(model, rows).drop("_p", "label").write.mode("overwrite").parquet(path)
     rows.unpersist()
     return spark.read.parquet(path)
@@ -237,7 +237,7 @@ def load_fraud_model(spark: SparkSession, path: str) -> tuple[PipelineModel, flo
 def fraud_flags(spark: SparkSession, folder: str, model_path: str | None = None,
                 out_path: str | None = None) -> DataFrame:
     """Train, store and apply the cost-weighted fraud model to every distinct return."""
-    from marketloom.session import work_path
+    from marketloom.session import run_path
     base, medians = fraud_base_and_medians(spark, folder)
     store = _store(spark, "fraud_flags", model_path)
     medians.write.mode("overwrite").parquet(f"{store}/medians")
@@ -246,7 +246,7 @@ def fraud_flags(spark: SparkSession, folder: str, model_path: str | None = None,
     model, threshold, _ = train_fraud(rows)
     save_model(model, f"{store}/pipeline")
     save_threshold(spark, threshold, f"{store}/threshold")
-    path = out_path or work_path(spark, "flagged_returns")
+    path = out_path or run_path(spark, "flagged_returns")
     score_returns(model, threshold, rows).drop("_p", "label").write.mode("overwrite").parquet(path)
     rows.unpersist()
     return spark.read.parquet(path)

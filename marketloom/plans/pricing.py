@@ -80,9 +80,9 @@ def recommend_frame(curves: DataFrame, min_p_convert: float = 0.0) -> DataFrame:
 
 def shipping_recommendations(spark: SparkSession, folder: str, min_p_convert: float = 0.0,
                              out_path: str | None = None) -> DataFrame:
-    from marketloom.session import work_path
+    from marketloom.session import run_path
     recs = recommend_frame(curves_frame(sessions(spark, folder)), min_p_convert)
-    path = out_path or work_path(spark, "shipping_recommendations")
+    path = out_path or run_path(spark, "shipping_recommendations")
     recs.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -113,8 +113,8 @@ def components_frame(cust: DataFrame) -> DataFrame:
 
 def customer_components(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Components, stored for scoring jobs and read back."""
-    from marketloom.session import work_path
-    path = out_path or work_path(spark, "customer_components")
+    from marketloom.session import run_path
+    path = out_path or run_path(spark, "customer_components")
     components_frame(customers(spark, folder)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -89,8 +89,8 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str =
 def experiment_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42,
                       out_path: str | None = None) -> DataFrame:
     """Seeded sample stored as a table; membership depends only on (row_id, seed)."""
-    from marketloom.session import work_path
-    path = out_path or work_path(spark, f"experiment_sample_{seed}_{fraction}")
+    from marketloom.session import run_path
+    path = out_path or run_path(spark, f"experiment_sample_{seed}_{fraction}")
     sample_rows(trials(spark, folder), fraction, seed).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

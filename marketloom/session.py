@@ -3,7 +3,10 @@
 Jobs that must store a table (ingested long sales, models, component
 snapshots, stream checkpoints) write below the folder named by the
 session's ``spark.checkpoint.dir``; that folder is shared by the cluster,
-so an executor loss or a rerun finds the same files.
+so an executor loss or a rerun finds the same files. Unless the caller names
+an output path, each run of a job writes to its own fresh folder, so jobs
+running at the same time against the same checkpoint folder never replace
+each other's files.
 """
 
 from __future__ import annotations
