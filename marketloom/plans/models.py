@@ -96,7 +96,8 @@ def order_model_rows(ords: DataFrame, cust: DataFrame, snapshot: DataFrame | Non
         F.col("was_returned").cast("double").alias("label"))
 
 
-def return_pipeline() -> Pipeline:
+def return_pipeline(numeric: list[str] = ORDER_NUMERIC) -> Pipeline:
+    """Median-filled price, the other ``numeric`` columns and one-hot categories into boosted trees."""
     idx = [f"{c}_idx" for c in ORDER_CATEGORICAL]
     hot = [f"{c}_vec" for c in ORDER_CATEGORICAL]
     return Pipeline(stages=[
@@ -104,7 +105,8 @@ def return_pipeline() -> Pipeline:
         StringIndexer(inputCols=ORDER_CATEGORICAL, outputCols=idx, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="keep"),
-        VectorAssembler(inputCols=["item_price_filled"] + ORDER_NUMERIC[1:] + hot, outputCol="features"),
+        VectorAssembler(inputCols=["item_price_filled"] + [c for c in numeric if c != "item_price"] + hot,
+                        outputCol="features"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=4, stepSize=0.1,
                       subsamplingRate=0.8, seed=MODEL_SEED, predictionCol="class_prediction"),
     ])
@@ -123,12 +125,12 @@ def score_orders(model: PipelineModel, rows: DataFrame) -> DataFrame:
                          risk_tier(p).alias("risk_tier"), p.alias("_p"), "label")
 
 
-def train_return_likelihood(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+def train_return_likelihood(rows: DataFrame, numeric: list[str] = ORDER_NUMERIC) -> tuple[PipelineModel, DataFrame]:
     """Fit on the earliest 80% of orders by (order_date, order_id); returns (model, split rows)."""
     split = returns.time_rank_split(rows, "order_date", "order_id").drop("rank")
     train = split.where(F.col("part") == "train")
     hold = holdout_flag("order_id", "return-likelihood")
-    model = fit_calibrated(return_pipeline(), train.where(~hold), train.where(hold))
+    model = fit_calibrated(return_pipeline(numeric), train.where(~hold), train.where(hold))
     return model, split
 
 
@@ -145,6 +147,50 @@ def return_likelihood(spark: SparkSession, folder: str, model_path: str | None =
     return spark.read.parquet(path)
 
 
+# Customer history as known on the order's date: counts of strictly earlier days only.
+PRIOR_NUMERIC = ["item_price", "quantity", "account_age_days", "prior_return_rate", "prior_orders"]
+
+
+def prior_model_rows(ords: DataFrame, cust: DataFrame) -> DataFrame:
+    """Order feature rows whose customer history holds only orders of earlier days.
+
+    The lifetime rate in ``order_model_rows`` counts every order of the customer, the
+    scored one and later ones included, so it carries the label it predicts. Here a
+    customer's first day has ``prior_orders`` 0 and rate 0, which the trees can tell
+    apart from a known clean history by the count. An order without customer or date has
+    no history; an unknown customer's account age is 365.
+    """
+    prior = returns.point_in_time(ords)
+    out = (ords.join(prior, "order_id", "left")
+           .join(cust.select("customer_id", "account_age_days"), "customer_id", "left"))
+    return out.select(
+        "order_id", "order_date", F.col("item_price").cast("double").alias("item_price"),
+        F.col("quantity").cast("double").alias("quantity"),
+        F.coalesce(F.col("account_age_days"), F.lit(365)).cast("double").alias("account_age_days"),
+        F.coalesce(F.col("prior_return_rate"), F.lit(0.0)).cast("double").alias("prior_return_rate"),
+        F.coalesce(F.col("prior_orders"), F.lit(0)).cast("double").alias("prior_orders"),
+        *[F.coalesce(F.col(c), F.lit("unknown")).alias(c) for c in ORDER_CATEGORICAL],
+        F.col("was_returned").cast("double").alias("label"))
+
+
+def return_likelihood_point_in_time(spark: SparkSession, folder: str, model_path: str | None = None,
+                                    out_path: str | None = None) -> DataFrame:
+    """Calibrated return probability and tier per order from history known before its date.
+
+    Trained like ``return_likelihood`` (earliest 80% of orders, isotonic calibration on a
+    seeded part of them) but on ``prior_model_rows``, so the held-out score measures what
+    the model would have known when the order was placed.
+    """
+    from marketloom.session import run_path
+    rows = prior_model_rows(returns.orders(spark, folder), returns.customers(spark, folder)).persist()
+    model, _ = train_return_likelihood(rows, PRIOR_NUMERIC)
+    save_model(model, _store(spark, "return_likelihood_point_in_time", model_path))
+    path = out_path or run_path(spark, "scored_orders_point_in_time")
+    score_orders(model, rows).drop("_p", "label").write.mode("overwrite").parquet(path)
+    rows.unpersist()
+    return spark.read.parquet(path)
+
+
 # ----------------------------------------------------------------- fraud flags
 
 FRAUD_WEIGHT = 10.0

@@ -57,6 +57,47 @@ def test_return_likelihood_quality(spark, mid_dir):
     assert scored.where((F.col("return_probability") < 0) | (F.col("return_probability") > 1)).count() == 0
 
 
+def test_prior_rows_never_see_same_day_or_later_labels(spark):
+    # made-up orders: customer c1 orders on three days (two orders on day 2), c2 once, c3 unknown
+    schema = ("order_id string, customer_id string, order_date date, item_price double, quantity int, "
+              "category string, channel string, was_returned boolean")
+    import datetime as dt
+    d = [dt.date(2024, 1, k) for k in (1, 2, 3)]
+    base = [("o1", "c1", d[0], 10.0, 1, "apparel", "web", True),
+            ("o2", "c1", d[1], 20.0, 1, "apparel", "app", False),
+            ("o3", "c1", d[1], None, 2, None, "web", True),
+            ("o4", "c1", d[2], 5.0, 1, "toys", "web", False),
+            ("o5", "c2", d[0], 7.0, 1, "toys", "app", True),
+            ("o6", "c3", d[2], 9.0, 3, "toys", "web", False)]
+    cust = spark.createDataFrame([("c1", 100), ("c2", 30)], "customer_id string, account_age_days int")
+
+    def features(rows):
+        got = models.prior_model_rows(spark.createDataFrame(rows, schema), cust).collect()
+        return {r["order_id"]: (r["prior_orders"], r["prior_return_rate"], r["account_age_days"]) for r in got}
+
+    feats = features(base)
+    assert feats == {"o1": (0.0, 0.0, 100.0), "o2": (1.0, 1.0, 100.0), "o3": (1.0, 1.0, 100.0),
+                     "o4": (3.0, 2 / 3, 100.0), "o5": (0.0, 0.0, 30.0), "o6": (0.0, 0.0, 365.0)}
+    # flipping o3 (day 2) and o4 (day 3) leaves every row up to day 2 unchanged, o3 included;
+    # only o4, a later order, sees o3's new label
+    flipped = [r[:-1] + (not r[-1],) if r[0] in ("o3", "o4") else r for r in base]
+    again = features(flipped)
+    assert all(again[k] == feats[k] for k in ("o1", "o2", "o3", "o5", "o6"))
+    assert again["o4"] == (3.0, 1 / 3, 100.0)
+
+
+def test_point_in_time_return_likelihood_quality(spark, mid_dir):
+    rows = models.prior_model_rows(returns.orders(spark, mid_dir), returns.customers(spark, mid_dir)).persist()
+    model, split = models.train_return_likelihood(rows, models.PRIOR_NUMERIC)
+    test = models.score_orders(model, split.where(F.col("part") == "test"))
+    assert models.roc_auc(test, "_p", "label") >= 0.6
+    mean_p, rate = test.agg(F.avg("_p"), F.avg("label")).first()
+    assert abs(mean_p - rate) <= 0.03
+    scored = models.score_orders(model, rows)
+    assert scored.count() == returns.orders(spark, mid_dir).count()
+    rows.unpersist()
+
+
 def test_fraud_flags_quality_and_reasons(spark, mid_dir):
     base, medians = models.fraud_base_and_medians(spark, mid_dir)
     rows = models.fraud_rows(returns.fill_medians(base, medians)).persist()
