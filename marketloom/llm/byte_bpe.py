@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketloom.llm.chunks import ChunkEncoder, gather, slices
+from marketloom.llm.chunks import encode_by_chunk, gather, slices
 from marketloom.llm.store import documents
 
 # Split pattern published with the rank files.
@@ -31,6 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD = 64
 MERGED = -2
+MERGE_BYTES = 1_500_000
 
 
 class RankQueue:
@@ -159,20 +161,29 @@ class BpeEncoder:
         self.vocabulary, self.split = vocabulary, regex.compile(pattern).findall
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.split(text) for text in texts]
-        flat = [piece for pieces in found for piece in pieces]
-        distinct = list(dict.fromkeys(flat))
-        ids, sizes = merge_tokens(self.vocabulary, [piece.encode() for piece in distinct])
-        slot = dict(zip(distinct, range(len(distinct))))
-        code = np.fromiter(map(slot.__getitem__, flat), np.int64, len(flat))
-        starts = np.cumsum(sizes) - sizes
+        slot: dict[str, int] = {}
+        code, counts = array("q"), array("q")
+        for text in texts:
+            pieces = self.split(text)
+            code.extend([slot.setdefault(piece, len(slot)) for piece in pieces])
+            counts.append(len(pieces))
+        pieces, ids, sizes = [piece.encode() for piece in slot], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        at = 0
+        while at < len(pieces):
+            to = max(at + 1, int(np.searchsorted(ends, MERGE_BYTES + (ends[at - 1] if at else 0), side="right")))
+            own, size = merge_tokens(self.vocabulary, pieces[at:to])
+            ids.append(own)
+            sizes.append(size)
+            at = to
+        ids, sizes, code = np.concatenate(ids), np.concatenate(sizes), np.frombuffer(code, np.int64)
         total = np.concatenate([[0], np.cumsum(sizes[code])])
-        ends = np.cumsum([len(pieces) for pieces in found], dtype=np.int64)
-        return ids[gather(starts[code], sizes[code])], np.diff(total[np.concatenate([[0], ends])])
+        ends = np.cumsum(np.frombuffer(counts, np.int64))
+        return ids[gather((np.cumsum(sizes) - sizes)[code], sizes[code])], np.diff(total[np.concatenate([[0], ends])])
 
 
 def _share(df: DataFrame, rank_file: str):
-    """The rank file's lines (under 1 MB) as a broadcast. Each Python worker keeps its encoder beside them."""
+    """The rank file's lines (under 1 MB) as a broadcast. Each Python worker keeps its merge table beside them."""
     with open(rank_file, "rb") as file:
         return df.sparkSession.sparkContext.broadcast({"lines": file.read().splitlines()})
 
@@ -190,12 +201,11 @@ def encode_bpe(df: DataFrame, rank_file: str, text: str = "text", out: str = "to
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value.get("encoder")
         if encoder is None:
-            encoder = shared.value["encoder"] = ChunkEncoder(BpeEncoder(Vocabulary(shared.value["lines"])), keep_space=True)
+            encoder = shared.value["encoder"] = BpeEncoder(Vocabulary(shared.value["lines"]))
         for batch in batches:
-            texts = [value or "" for value in batch.column(text).to_pylist()]
-            encoder.learn(texts)
+            texts = batch.column(text)
             for a, b in slices(texts):
-                ids, sizes = encoder(texts[a:b])
+                ids, sizes = encode_by_chunk(texts.slice(a, b - a), encoder, keep_space=True)
                 column = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, column], names=schema.names)
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts from the ids of their space-separated chunks.
 
-Natural text repeats its words, so each task encodes every distinct chunk once and
-assembles texts by array gathers. Splitting at a space gives the same ids as the
+Natural text repeats its words, so every distinct chunk of a batch is encoded once and
+texts are assembled by array gathers. Splitting at a space gives the same ids as the
 whole text as long as the tokenizer never joins characters across that space; the
 one exception, a space inside a longer run of white space, is detected and such
 texts are encoded whole.
@@ -9,10 +9,16 @@ texts are encoded whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+SLICE_CHARS = 8_000_000
 
-MAX_CHUNKS = 600_000
-SLICE_CHARS = 4_000_000
+#: strings -> (flat token ids, ids per string)
+Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -22,85 +28,54 @@ def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - ends + lengths, lengths)
 
 
-class ChunkEncoder:
-    """Encodes texts with ``encode(list of strings) -> (flat ids, ids per string)``.
-
-    ``keep_space``: the tokenizer attaches a space to the word after it, so chunks keep
-    their leading space; otherwise white space is dropped by the tokenizer. At most
-    ``max_chunks`` chunks plus those of one slice are remembered; more only cost time.
-    """
-
-    def __init__(self, encode, keep_space: bool, max_chunks: int = MAX_CHUNKS):
-        self.encode, self.keep_space, self.max_chunks = encode, keep_space, max_chunks
-        self.forget()
-
-    def forget(self) -> None:
-        self.slot: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.starts = self.lengths = np.zeros(0, np.int64)
-        self.opens = self.closes = np.zeros(0, bool)
-
-    def learn(self, texts: list[str]) -> None:
-        """Encode the new chunks of ``texts`` in one call, which is cheaper than one per slice."""
-        if len(self.slot) > self.max_chunks:
-            self.forget()
-        seen = set()
-        for text in texts:
-            parts = text.split(" ")
-            parts[0] += " "
-            seen.update(parts)
-        new = list(seen.difference(self.slot))
-        if not new:
-            return
-        # A key with a trailing space is the first chunk of a text, which no space precedes.
-        first = [key[-1:] == " " for key in new]
-        texts = [key[:-1] if f else (" " + key if self.keep_space else key) for key, f in zip(new, first)]
-        ids, lengths = self.encode(texts)
-        self.slot.update(zip(new, range(len(self.slot), len(self.slot) + len(new))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
-        opens, closes = np.zeros((2, len(new)), bool)
-        for i, key in enumerate(new):
-            if not key or len(key.strip()) < len(key):
-                opens[i] = not first[i] and (not key or key[0].isspace())
-                closes[i] = texts[i][-1:].isspace()
-        self.opens, self.closes = np.concatenate([self.opens, opens]), np.concatenate([self.closes, closes])
+def slices(texts: pa.Array, size: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """(from, to) ranges of rows of about ``size`` bytes of text, at least one row each."""
+    total = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        limit = size + (total[at - 1] if at else 0)
+        to = max(at + 1, int(np.searchsorted(total, limit, side="right")))
+        yield at, to
+        at = to
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids of all (learned) texts and the number of ids of each."""
-        chunks, counts = [], []
-        for text in texts:
-            parts = text.split(" ")
-            parts[0] += " "
-            counts.append(len(parts))
-            chunks += parts
-        code = np.fromiter(map(self.slot.__getitem__, chunks), np.int64, len(chunks))
-        ends = np.cumsum(counts, dtype=np.int64)
-        begins = ends - np.asarray(counts, np.int64)
-        lengths = self.lengths[code]
-        ids = self.ids[gather(self.starts[code], lengths)]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        per_text = total[ends] - total[begins]
-        if self.keep_space and len(code) > 1:
-            inside = np.flatnonzero(self.closes[code[:-1]] & self.opens[code[1:]]) + 1
-            odd = np.unique(np.searchsorted(ends, inside, side="right"))
-            if len(odd):
-                whole, sizes = self.encode([texts[i] for i in odd])
-                pieces = np.split(ids, np.cumsum(per_text)[:-1])
-                for i, own in zip(odd, np.split(whole, np.cumsum(sizes)[:-1])):
-                    pieces[i], per_text[i] = own, len(own)
-                ids = np.concatenate(pieces)
-        return ids, per_text
 
+def encode_by_chunk(texts: pa.Array, encode: Encode, keep_space: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Flat ids of all texts (null: empty) and the number of ids of each.
 
-def slices(texts: list[str], chars: int = SLICE_CHARS):
-    """(from, to) ranges of texts of about ``chars`` characters, at least one text each."""
-    at = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= chars:
-            yield at, i + 1
-            at, size = i + 1, 0
-    if at < len(texts):
-        yield at, len(texts)
+    ``keep_space``: the tokenizer attaches a space to the word after it, so chunks keep
+    their leading space; otherwise the tokenizer drops white space.
+    """
+    split = pc.split_pattern(pc.fill_null(texts, ""), " ")
+    counts = split.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    ends = np.cumsum(counts)
+    begins = ends - counts
+    chunks = split.flatten()
+    coded = chunks.dictionary_encode()
+    distinct, code = coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+    strings = distinct
+    if keep_space:
+        # The first chunk of a text has no space before it: it gets a code of its own.
+        first = chunks.take(pa.array(begins)).dictionary_encode()
+        code[begins] = len(distinct) + first.indices.to_numpy(zero_copy_only=False)
+        strings = [" " + chunk for chunk in distinct] + first.dictionary.to_pylist()
+    ids, lengths = encode(strings)
+    starts, size = np.cumsum(lengths) - lengths, lengths[code]
+    total = np.concatenate([[0], np.cumsum(size)])
+    out, per_text = ids[gather(starts[code], size)], total[ends] - total[begins]
+    if keep_space:
+        opens, closes = np.zeros((2, len(strings)), bool)
+        for i, chunk in enumerate(strings):
+            if i >= len(distinct) or len(chunk.strip()) + 1 < len(chunk):
+                closes[i] = chunk[-1:].isspace()
+                opens[i] = i < len(distinct) and (len(chunk) == 1 or chunk[1].isspace())
+            elif len(chunk) == 1:
+                opens[i] = closes[i] = True
+        inside = np.flatnonzero(closes[code[:-1]] & opens[code[1:]]) + 1
+        odd = np.unique(np.searchsorted(ends, inside, side="right"))
+        if len(odd):
+            whole, sizes = encode(texts.take(pa.array(odd)).to_pylist())
+            pieces = np.split(out, np.cumsum(per_text)[:-1])
+            for i, own in zip(odd, np.split(whole, np.cumsum(sizes)[:-1])):
+                pieces[i], per_text[i] = own, len(own)
+            out = np.concatenate(pieces)
+    return out, per_text

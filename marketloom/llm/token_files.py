@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.chunks import ChunkEncoder, gather, slices
+from marketloom.llm.chunks import encode_by_chunk, slices
 from marketloom.llm.store import documents, stored
 from marketloom.session import run_path
 
@@ -162,12 +162,11 @@ def tokenize(df: DataFrame, tokenizer_file: str, end_id: int | None = END_ID) ->
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = shared.value.get("encoder")
         if encoder is None:
-            encoder = shared.value["encoder"] = ChunkEncoder(_tokenizer(shared.value["config"]), keep_space=False)
+            encoder = shared.value["encoder"] = _tokenizer(shared.value["config"])
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            encoder.learn(texts)
+            texts = batch.column("text")
             for a, b in slices(texts):
-                ids, counts = encoder(texts[a:b])
+                ids, counts = encode_by_chunk(texts.slice(a, b - a), encoder, keep_space=False)
                 ids = np.insert(ids, np.repeat(np.cumsum(counts), len(end)), np.tile(end, b - a)) if end else ids
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), _binaries(ids.astype("<u2").view(np.uint8), 2 * (counts + len(end)))],
