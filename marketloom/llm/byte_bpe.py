@@ -240,6 +240,11 @@ def decode_bpe(df: DataFrame, rank_file: str, ids: str = "token_ids", out: str =
     return df.mapInArrow(decode, schema)
 
 
+def token_ids(spark, docs: DataFrame, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids`` in place of ``text``."""
+    return encode_bpe(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)).drop("text")
+
+
 def bpe_round_trip(spark, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     rank_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)

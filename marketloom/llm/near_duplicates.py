@@ -43,12 +43,16 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class WordHasher:
-    """64-bit hashes of ASCII-space-separated, ASCII-lower-cased words, without a string per word."""
+    """64-bit hashes of words between ASCII white space, without a string per word.
 
-    def __init__(self):
+    ``fold_case``: A-Z count as lower case.
+    """
+
+    def __init__(self, fold_case: bool = True):
         rng = np.random.default_rng(7)
         self.byte = rng.integers(1, 1 << 63, 256, np.uint64)
-        self.byte[65:91] = self.byte[97:123]
+        if fold_case:
+            self.byte[65:91] = self.byte[97:123]
         self.space = np.zeros(256, bool)
         self.space[[32, *range(9, 14)]] = True
         self.base = 0x9E3779B97F4A7C15
@@ -196,6 +200,23 @@ def near_duplicates(df: DataFrame, size: int = 5, percent: int = 80) -> DataFram
             .select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def drop_duplicates(spark, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group (five-word shingles, 0.8), columns unchanged.
+
+    The document with the smallest doc_id stays; rows that repeat its id and text count as
+    one. Documents without words link with nothing and stay, and so do rows without an id.
+    """
+    groups = near_duplicates(docs.select("doc_id", "text"))
+    seen = stored(groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1"), "duplicates")
+    left = docs.join(seen.where("not kept"), "doc_id", "left_anti")
+    repeated = seen.where("kept").select("doc_id")
+    if not repeated.isEmpty():
+        once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        left = left.join(repeated, "doc_id", "left_anti").unionByName(once)
+    return left.select(*docs.columns)
+
+
 def duplicate_groups(spark, folder: str) -> DataFrame:
     """Near-duplicate components of all documents on three-word shingles at similarity 0.85."""
     return near_duplicates(documents(spark, folder), size=3, percent=85)
