@@ -165,7 +165,7 @@ def shown(events: Iterator[Event]) -> Iterator[Event]:
 
 
 def visible_text(html: str) -> str:
-    """All text a reader sees, without leading or trailing white space."""
+    """All text a reader sees, without leading line ends or trailing white space."""
     flow, exact = Flow(), 0
     outer: list[Flow] = []                        # flows around the open cells
     tables: list[list[list[str]]] = []
@@ -211,7 +211,7 @@ def visible_text(html: str) -> str:
                 flow.mark("- " if number is None else f"{number}. ")
                 if number is not None:
                     lists[-1] = number + 1
-    return flow.text().strip()
+    return flow.text().strip("\n").rstrip()
 
 
 def extract_text(df: DataFrame, html: str = "html", out: str = "text") -> DataFrame:
