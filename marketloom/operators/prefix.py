@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 256
 SAMPLE_PER_BUCKET = 64
 
 
@@ -49,7 +48,7 @@ def assign_buckets(df: DataFrame, order, n_rows: int | None = None,
                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``_bucket``: contiguous ranges of the total order."""
     n = df.count() if n_rows is None else n_rows
-    n_buckets = max(1, min(MAX_BUCKETS, -(-n // rows_per_bucket)))
+    n_buckets = max(1, -(-n // rows_per_bucket))
     if n_buckets == 1:
         return df.withColumn("_bucket", F.lit(0))
     fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(n, 1))

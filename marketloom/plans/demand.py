@@ -94,12 +94,11 @@ INGEST_COLUMNS = HIERARCHY + ["d", "date", "sales", "wm_yr_wk", "weekday", "even
 
 
 def write_long_sales(long: DataFrame, path: str) -> None:
-    """Write long sales partitioned by store.
+    """Write long sales partitioned by store, replacing the whole table.
 
-    Dynamic partition overwrite replaces exactly the store folders this run
-    produces, so a rerun after a failure never leaves duplicate rows.
+    A rerun leaves neither duplicate rows nor stores that are no longer in the input.
     """
-    (long.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (long.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("store_id").parquet(path))
 
 
@@ -109,7 +108,7 @@ def ingest_store_sales(spark: SparkSession, folder: str, out_path: str | None =
     long = long_sales_enriched(spark, folder).select(*INGEST_COLUMNS)
     path = out_path or run_path(spark, "long_sales")
     write_long_sales(long, path)
-    return spark.read.parquet(path).select(*INGEST_COLUMNS)
+    return spark.read.schema(long.schema).parquet(path).select(*INGEST_COLUMNS)
 
 
 def daily_totals(long: DataFrame) -> DataFrame:

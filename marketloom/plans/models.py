@@ -20,6 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketloom.sources.stored import save_finished
 from marketloom.functions.columns import round_half_up, seeded_uniform, sigmoid
 from marketloom.operators.prefix import ordered_prefix
 from marketloom.plans import classify, pricing, returns, uplift
@@ -60,7 +61,7 @@ def fit_calibrated(pipeline: Pipeline, fit_rows: DataFrame, holdout_rows: DataFr
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+    save_finished(model, path)
     return path
 
 
@@ -290,8 +291,8 @@ def fraud_flags(spark: SparkSession, folder: str, model_path: str | None = None,
     medians = spark.read.parquet(f"{store}/medians")
     rows = fraud_rows(returns.fill_medians(base, medians)).persist()
     model, threshold, _ = train_fraud(rows)
-    save_model(model, f"{store}/pipeline")
     save_threshold(spark, threshold, f"{store}/threshold")
+    save_model(model, f"{store}/pipeline")  # last: its marker stands for the whole store
     path = out_path or run_path(spark, "flagged_returns")
     score_returns(model, threshold, rows).drop("_p", "label").write.mode("overwrite").parquet(path)
     rows.unpersist()

@@ -88,7 +88,10 @@ def identity_counts(cust: DataFrame) -> DataFrame:
     addr = cust.where(F.col("address_id").isNotNull()).groupBy("address_id").agg(F.count(F.lit(1)).alias("_na"))
     pay = cust.where(F.col("payment_hash").isNotNull()).groupBy("payment_hash").agg(
         F.count(F.lit(1)).alias("_np"))
-    out = cust.join(addr, "address_id", "left").join(pay, "payment_hash", "left")
+    # A missing identifier joins under the customer's own key, so nulls do not meet in one task.
+    own = lambda column: F.coalesce(column, F.concat(F.lit("\0"), "customer_id"))
+    out = (cust.withColumn("_a", own("address_id")).withColumn("_p", own("payment_hash"))
+           .join(addr.withColumnRenamed("address_id", "_a"), "_a", "left").join(pay.withColumnRenamed("payment_hash", "_p"), "_p", "left"))
     return out.select("customer_id",
                       F.coalesce(F.col("_na") - 1, F.lit(0)).cast("long").alias("shared_address_count"),
                       F.coalesce(F.col("_np") - 1, F.lit(0)).cast("long").alias("shared_payment_count"))
@@ -192,21 +195,11 @@ def fraud_features(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------- rule scores
 
-# Advice per reason code and action per risk label shown with each rule score.
-ADVICE = {
-    "too_small": "Offer the next size up",
-    "too_large": "Offer the next size down",
-    "wrong_color": "Offer another colour of the same style",
-    "changed_mind": "Offer store credit",
-    "defective": "Send a replacement and inspect the returned unit",
-    "not_as_described": "Review the product listing",
-}
-ACTION = {"Low": "Approve", "Medium": "Review", "High": "Inspect before refund"}
 CLOTHING_CATEGORIES = ("clothing", "shoes")
 
 
 def rule_scores(frame: DataFrame, clothing=CLOTHING_CATEGORIES) -> DataFrame:
-    """Add risk_score, risk_label, advice and action; four rule groups add, first match in each."""
+    """Add risk_score and risk_label; four rule groups add, first match in each."""
     cond, reason, days, cat, price = (F.col("condition"), F.col("reason_code"), F.col("days_to_return"),
                                       F.col("category"), F.col("item_price"))
     a = F.when(cond == "damaged", 0.30).when(cond == "used", 0.15).otherwise(0.0)
@@ -219,11 +212,7 @@ def rule_scores(frame: DataFrame, clothing=CLOTHING_CATEGORIES) -> DataFrame:
          .when((cond == "used") & cat.isin(*clothing) & (days > 20), 0.10).otherwise(0.0))
     score = F.least(a + b + c + d, F.lit(1.0))
     label = F.when(F.col("risk_score") < 0.25, "Low").when(F.col("risk_score") < 0.55, "Medium").otherwise("High")
-    advice = F.create_map(*[F.lit(x) for kv in ADVICE.items() for x in kv])
-    action = F.create_map(*[F.lit(x) for kv in ACTION.items() for x in kv])
-    out = frame.withColumn("risk_score", score).withColumn("risk_label", label)
-    return out.withColumn("advice", F.try_element_at(advice, reason)).withColumn(
-        "action", F.try_element_at(action, F.col("risk_label")))
+    return frame.withColumn("risk_score", score).withColumn("risk_label", label)
 
 
 def scored_returns(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,6 @@ RECOMMENDED_CONF = {
 }
 PARTITION_BYTES = 256 << 20
 BROADCAST_BYTES = 64 << 20
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def recommended_conf(input_bytes: int | None = None, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
@@ -42,7 +41,7 @@ def recommended_conf(input_bytes: int | None = None, partition_bytes: int = PART
     conf["spark.sql.autoBroadcastJoinThreshold"] = str(BROADCAST_BYTES)
     if input_bytes:
         width = -(-int(input_bytes) // partition_bytes)
-        conf["spark.sql.shuffle.partitions"] = str(min(MAX_SHUFFLE_PARTITIONS, max(200, width)))
+        conf["spark.sql.shuffle.partitions"] = str(max(200, width))
     return conf
 
 

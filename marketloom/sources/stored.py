@@ -7,11 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether a finished table in ``fmt`` can be read at ``path``.
-
-    A write that stopped before its commit leaves no readable files, so it
-    counts as absent and is redone.
-    """
+    """Whether a table in ``fmt`` can be read at ``path`` (a file or a folder)."""
     try:
         spark.read.format(fmt).load(path).schema
         return True
@@ -19,6 +15,22 @@ def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a table to ``path`` was committed.
+
+    A write that stops during its commit can leave part of its files, so files alone
+    prove nothing; the success marker is written last.
+    """
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def save_finished(model, path: str) -> None:
+    """Save an MLlib model, replacing any earlier one, and mark it complete as the last step."""
+    model.write().overwrite().save(path)
+    SparkSession.active().range(1).coalesce(1).write.mode("overwrite").parquet(f"{path}/complete")
+
+
 def model_exists(spark: SparkSession, path: str) -> bool:
-    """Whether an MLlib model or pipeline was saved at ``path`` (its metadata is text)."""
-    return exists(spark, f"{path}/metadata", "text")
+    """Whether ``save_finished`` stored a whole model at ``path``."""
+    return finished(spark, f"{path}/complete")
