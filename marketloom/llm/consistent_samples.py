@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.quality_rules import words_of
-from marketloom.llm.store import fresh, let, stored
+from marketloom.llm.quality_rules import SPLIT
+from marketloom.llm.store import fresh, stored
 
 SAMPLES = 32
 LOW_BITS = 20
@@ -25,39 +25,35 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND((1 << width) - 1) + 0.5) / float(1 << width)
 
 
-def _score(term: Column, weight: Column, k: int) -> Column:
+def _score(term: Column, log_weight: Column, k: Column) -> Column:
     """Sample ``k`` of one weighted term as a long: the score above, a digest of term and level below."""
-    first, second = F.xxhash64(term, F.lit(2 * k)), F.xxhash64(term, F.lit(2 * k + 1))
+    first, second = F.xxhash64(term, k), F.xxhash64(k, term)
     r = -F.log(_uniform(first, 0, 32) * _uniform(first, 32, 32))
     c = -F.log(_uniform(second, 0, 24) * _uniform(second, 24, 20))
     beta = _uniform(second, 44, 20)
-    level = F.floor(F.log(weight) / r + beta)
+    level = F.floor(log_weight / r + beta)
     score = F.log(c) - r * (level - beta + 1)
-    scaled = F.round((score + 1024) * float(1 << 32)).cast("long")
+    scaled = ((score + 1024) * float(1 << 32)).cast("long")
     return F.shiftleft(scaled, LOW_BITS).bitwiseOR(F.xxhash64(first, level).bitwiseAND((1 << LOW_BITS) - 1))
 
 
-def weighted_terms(text: Column) -> Column:
-    """(term hash, count) of each distinct word of a text, by runs in the sorted hashes."""
-    def runs(order: Column) -> Column:
-        begins = F.filter(F.sequence(F.lit(0), F.size(order) - 1),
-                          lambda i: (i == 0) | (F.get(order, i) != F.coalesce(F.get(order, i - 1), F.lit(0))))
-        return let(begins, lambda at: F.transform(at, lambda b, k: F.struct(
-            F.get(order, b).alias("term"), (F.coalesce(F.get(at, k + 1), F.size(order)) - b).cast("double").alias("weight"))))
-    hashed = let(F.sort_array(F.transform(words_of(text), lambda word: F.xxhash64(word))), runs)
-    return F.when(F.size(words_of(text)) > 0, hashed)
-
-
-def fingerprints(df: DataFrame, text: str = "text", samples: int = SAMPLES) -> DataFrame:
+def fingerprints(df: DataFrame, key: str, text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """(text_key, samples) of each distinct text; null counts as empty.
 
-    ``text_key`` is the text's digest. A text without words has an empty array.
+    ``text_key`` is the text's digest. A text without words has an empty array. Words are
+    counted and sampled per row within ``key``: rows that already lie together by it are not
+    shuffled again, so only finished fingerprints move.
     """
-    texts = df.select(F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).select(F.md5("text").alias("text_key"), "text")
-    terms = texts.select("text_key", F.explode_outer(weighted_terms(F.col("text"))).alias("t"))
-    least = terms.groupBy("text_key").agg(*[F.min(_score(F.col("t.term"), F.col("t.weight"), k)).alias(f"s{k}") for k in range(samples)])
-    return least.select("text_key", F.when(F.col("s0").isNull(), F.array().cast("array<bigint>")).otherwise(
-        F.array(*[f"s{k}" for k in range(samples)])).alias("samples"))
+    value = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    rows = df.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), value.alias("text"))
+    words = rows.select("key", "row", F.md5("text").alias("text_key"), F.explode(F.split("text", SPLIT)).alias("word"))
+    terms = words.groupBy("key", "row", "text_key", F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).count()
+    drawn = terms.select("key", "text_key", "term", F.log("count").alias("log_weight"), F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("k"))
+    score = F.when(F.col("term").isNotNull(), _score(F.col("term"), F.col("log_weight"), F.col("k")))
+    least = drawn.groupBy("key", "text_key", "k").agg(F.min(score).alias("least"))
+    whole = least.groupBy("key", "text_key").agg(F.sort_array(F.collect_list(F.struct("k", "least"))).alias("found"))
+    found = F.filter(F.transform("found", lambda x: x["least"]), lambda x: x.isNotNull())
+    return whole.select("text_key", found.alias("samples")).groupBy("text_key").agg(F.first("samples").alias("samples"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -71,12 +67,15 @@ def written(samples: Column) -> Column:
     return F.array_join(F.transform(samples, lambda x: F.lpad(F.hex(F.xxhash64(x).bitwiseAND((1 << 32) - 1)), 8, "0")), "")
 
 
-def compare_texts(pairs: DataFrame, columns: list[str]) -> DataFrame:
-    """``pairs`` with each text column c replaced by its fingerprint c_samples; all texts sampled in one pass."""
+def compare_texts(pairs: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """``pairs`` with each text column c replaced by its fingerprint c_samples; all texts sampled in one pass.
+
+    ``key`` names the column that ``pairs`` is best partitioned by.
+    """
     keys = {c: fresh(pairs, f"{c}_key") for c in columns}
     keyed = pairs.withColumns({key: F.md5(F.coalesce(F.col(c), F.lit(""))) for c, key in keys.items()})
-    texts = pairs.select(F.explode(F.array(*columns)).alias("text"))
-    found = stored(fingerprints(texts), "fingerprints")
+    texts = pairs.select(key, F.explode(F.array(*columns)).alias("text"))
+    found = stored(fingerprints(texts, key), "fingerprints")
     out = keyed.drop(*columns)
     for c, key in keys.items():
         own = found.select(F.col("text_key").alias(key), F.col("samples").alias(f"{c}_samples"))
