@@ -48,8 +48,10 @@ def fingerprints(df: DataFrame, key: str, text: str = "text", samples: int = SAM
     rows = df.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), value.alias("text"))
     words = rows.select("key", "row", F.md5("text").alias("text_key"), F.explode(F.split("text", SPLIT)).alias("word"))
     terms = words.groupBy("key", "row", "text_key", F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).count()
-    drawn = terms.select("key", "text_key", "term", F.log("count").alias("log_weight"), F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("k"))
-    score = F.when(F.col("term").isNotNull(), _score(F.col("term"), F.col("log_weight"), F.col("k")))
+    # A missing word has no weight and so no score. A condition around the score itself would make Spark repeat its logarithms.
+    weight = F.when(F.col("term").isNotNull(), F.log("count"))
+    drawn = terms.select("key", "text_key", "term", weight.alias("log_weight"), F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("k"))
+    score = _score(F.col("term"), F.col("log_weight"), F.col("k"))
     least = drawn.groupBy("key", "text_key", "k").agg(F.min(score).alias("least"))
     whole = least.groupBy("key", "text_key").agg(F.sort_array(F.collect_list(F.struct("k", "least"))).alias("found"))
     found = F.filter(F.transform("found", lambda x: x["least"]), lambda x: x.isNotNull())
