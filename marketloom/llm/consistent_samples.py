@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.quality_rules import SPLIT
-from marketloom.llm.store import fresh, stored
+from marketloom.llm.store import let
 
 SAMPLES = 32
 LOW_BITS = 20
@@ -37,23 +37,42 @@ def _score(term: Column, log_weight: Column, k: Column) -> Column:
     return F.shiftleft(scaled, LOW_BITS).bitwiseOR(F.xxhash64(first, level).bitwiseAND((1 << LOW_BITS) - 1))
 
 
-def fingerprints(df: DataFrame, key: str, text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """(text_key, samples) of each distinct text; null counts as empty.
+def word_counts(text: Column) -> Column:
+    """Array of (word, n) of a text, counted inside its row: equal words lie together once sorted.
 
-    ``text_key`` is the text's digest. A text without words has an empty array. Words are
-    counted and sampled per row within ``key``: rows that already lie together by it are not
-    shuffled again, so only finished fingerprints move.
+    Nothing is grouped across rows, so memory and disk do not grow with the number of words.
     """
-    value = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    rows = df.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), value.alias("text"))
-    words = rows.select("key", "row", F.md5("text").alias("text_key"), F.explode(F.split("text", SPLIT)).alias("word"))
-    terms = words.groupBy("key", "row", "text_key", F.when(F.col("word") != "", F.xxhash64("word")).alias("term")).count()
-    drawn = terms.select("key", "text_key", "term", F.log("count").alias("log_weight"), F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("k"))
-    score = F.when(F.col("term").isNotNull(), _score(F.col("term"), F.col("log_weight"), F.col("k")))
-    least = drawn.groupBy("key", "text_key", "k").agg(F.min(score).alias("least"))
-    whole = least.groupBy("key", "text_key").agg(F.sort_array(F.collect_list(F.struct("k", "least"))).alias("found"))
-    found = F.filter(F.transform("found", lambda x: x["least"]), lambda x: x.isNotNull())
-    return whole.select("text_key", found.alias("samples")).groupBy("text_key").agg(F.first("samples").alias("samples"))
+    def runs(words: Column) -> Column:
+        last = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: ~F.get(words, i - 1).eqNullSafe(F.get(words, i)))
+        return let(last, lambda ends: F.transform(ends, lambda end, i: F.struct(
+            F.get(words, end - 1).alias("word"), (end - F.coalesce(F.get(ends, i - 1), F.lit(0))).alias("n"))))
+
+    return let(F.sort_array(F.array_remove(F.split(text, SPLIT), "")), lambda words: F.when(F.size(words) > 0, runs(words)))
+
+
+def fingerprints(df: DataFrame, texts: list[str], key: str, samples: int = SAMPLES) -> DataFrame:
+    """``df`` with each text column c replaced by its fingerprint c_samples.
+
+    A null text counts as empty; a text without words has an empty array. Words are counted
+    and sampled per row within ``key``, the column that ``df`` is best partitioned by: rows that
+    already lie together by it are not shuffled again. The other columns ride along as one
+    grouping value, so keep them short.
+    """
+    rest = [F.col(c) for c in df.columns if c not in texts]
+    values = F.array(*[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in texts])
+    # Rows are numbered before the texts are taken apart, so that all texts of a row share its number.
+    numbered = df.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.struct(*rest).alias("rest"), values.alias("texts"))
+    row, each = ["key", "row", "rest"], ["key", "row", "rest", "which"]
+    texts_of_rows = numbered.select(*row, F.posexplode("texts").alias("which", "text"))
+    terms = texts_of_rows.select(*each, F.inline_outer(word_counts(F.col("text"))))
+    weighted = terms.select(*each, F.xxhash64("word").alias("term"), "n", F.log("n").alias("log_weight"))
+    # One column per sample: a row per term and sample would multiply the rows to aggregate.
+    least = weighted.groupBy(*each).agg(F.count("n").alias("n"), *[
+        F.min(_score(F.col("term"), F.col("log_weight"), F.lit(k))).alias(f"least_{k}") for k in range(samples)])
+    drawn = F.when(F.col("n") > 0, F.array(*[F.hash(f"least_{k}") for k in range(samples)])).otherwise(F.array().cast("array<int>"))
+    found = least.select(*each, drawn.alias("samples")).groupBy(*row).agg(*[
+        F.first(F.when(F.col("which") == i, F.col("samples")), ignorenulls=True).alias(f"{c}_samples") for i, c in enumerate(texts)])
+    return found.select("rest.*", *[f"{c}_samples" for c in texts])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -64,20 +83,4 @@ def likeness(a: Column, b: Column) -> Column:
 
 def written(samples: Column) -> Column:
     """A fingerprint as a string of eight hexadecimal digits per sample."""
-    return F.array_join(F.transform(samples, lambda x: F.lpad(F.hex(F.xxhash64(x).bitwiseAND((1 << 32) - 1)), 8, "0")), "")
-
-
-def compare_texts(pairs: DataFrame, columns: list[str], key: str) -> DataFrame:
-    """``pairs`` with each text column c replaced by its fingerprint c_samples; all texts sampled in one pass.
-
-    ``key`` names the column that ``pairs`` is best partitioned by.
-    """
-    keys = {c: fresh(pairs, f"{c}_key") for c in columns}
-    keyed = pairs.withColumns({key: F.md5(F.coalesce(F.col(c), F.lit(""))) for c, key in keys.items()})
-    texts = pairs.select(key, F.explode(F.array(*columns)).alias("text"))
-    found = stored(fingerprints(texts, key), "fingerprints")
-    out = keyed.drop(*columns)
-    for c, key in keys.items():
-        own = found.select(F.col("text_key").alias(key), F.col("samples").alias(f"{c}_samples"))
-        out = out.join(own, key, "left")
-    return out.drop(*keys.values())
+    return F.array_join(F.transform(samples, lambda x: F.substring(F.lpad(F.hex(x), 16, "0"), 9, 8)), "")

@@ -75,12 +75,12 @@ def test_redaction_replaces_spans_and_keeps_the_rest(spark):
 def test_fingerprints_estimate_generalised_jaccard(spark):
     a, b = " ".join(["the"] * 9 + [f"w{i}" for i in range(60)]), " ".join(["the"] * 5 + [f"w{i}" for i in range(20, 90)])
     x, y = Counter(a.split()), Counter(b.split())
-    docs = spark.createDataFrame([(1, a, b), (1, a, a), (2, "", None), (3, a, "")], "id int, x string, y string")
-    likeness = consistent_samples.likeness
-    found = consistent_samples.fingerprints(docs.selectExpr("id", "explode(array(x, y)) as text"), "id", samples=256).collect()
-    assert len(found) == 3
-    assert len([row for row in found if not row["samples"]]) == 1
-    first, second = (set(enumerate(row["samples"])) for row in found if row["samples"])
-    assert abs(len(first & second) / 256 - sum((x & y).values()) / sum((x | y).values())) < 0.1
-    rows = consistent_samples.compare_texts(docs, ["x", "y"], "id")
-    assert sorted(row[0] for row in rows.select(likeness(rows.x_samples, rows.y_samples)).collect())[-2:] == [1.0, 1.0]
+    docs = spark.createDataFrame([(1, a, b), (1, a, a), (2, "", None), (None, a, " "), (None, a, " ")], "id int, x string, y string")
+    rows = consistent_samples.fingerprints(docs, ["x", "y"], "id", samples=256)
+    found = rows.select("id", "x_samples", "y_samples", consistent_samples.likeness(rows.x_samples, rows.y_samples).alias("like")).collect()
+    assert len(found) == 5
+    by_id = {key: sorted((row for row in found if row["id"] == key), key=lambda row: row["like"]) for key in (1, 2, None)}
+    exact = sum((x & y).values()) / sum((x | y).values())
+    assert abs(by_id[1][0]["like"] - exact) < 0.1 and by_id[1][1]["like"] == 1.0
+    assert by_id[2][0]["like"] == 1.0 and not by_id[2][0]["x_samples"]
+    assert [row["like"] for row in by_id[None]] == [0.0, 0.0] and not by_id[None][0]["y_samples"]
