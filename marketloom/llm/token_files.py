@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.llm.chunks import encode_by_chunk, slices
+from marketloom.llm.chunks import Encode, encode_by_chunk, gather, slices
 from marketloom.llm.store import documents, stored
 from marketloom.session import run_path
 
@@ -32,6 +33,9 @@ STEP = 256
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 MARK = "\x01"
+REMEMBERED = 1 << 19
+MAX_CHARS = 1 << 24
+SLICE_BYTES = 4_000_000
 CODED = "doc_id long, n_tokens long, payload binary, checkpoints binary"
 
 
@@ -118,7 +122,10 @@ class Code:
 
 
 def _tokenizer(config: str):
-    """``encode`` of the tokenizers library for space-free chunks, marks standing between them."""
+    """``encode`` of the tokenizers library for space-free chunks, and whether it ignores case.
+
+    Chunks are encoded together, with marks standing between them.
+    """
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(config)
     tokenizer.encode_special_tokens = True
@@ -134,7 +141,30 @@ def _tokenizer(config: str):
         lists = [x.ids for x in tokenizer.encode_batch(chunks, add_special_tokens=False)]  # a chunk holds the mark itself
         return np.array([i for x in lists for i in x], np.int32), np.fromiter(map(len, lists), np.int64, len(lists))
 
-    return encode
+    same_case = tokenizer.encode("Ab", add_special_tokens=False).ids == tokenizer.encode("ab", add_special_tokens=False).ids
+    return _remembering(encode), same_case
+
+
+def _remembering(encode: Encode) -> Encode:
+    """``encode`` that keeps the ids of up to ``REMEMBERED`` short chunks, as most words of a text occur in earlier ones."""
+    places, flat, sizes = {}, np.empty(0, np.int32), np.empty(0, np.int64)
+
+    def run(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal places, flat, sizes
+        new = [chunk for chunk in chunks if chunk not in places]
+        if len(places) + len(new) > REMEMBERED:
+            places, flat, sizes, new = {}, flat[:0], sizes[:0], chunks
+        if new:
+            ids, counts = encode(new)
+            places.update(zip(new, range(len(sizes), len(sizes) + len(new))))
+            flat, sizes = np.concatenate([flat, ids]), np.concatenate([sizes, counts])
+        at = np.fromiter(map(places.__getitem__, chunks), np.int64, len(chunks))
+        found = flat[gather((np.cumsum(sizes) - sizes)[at], sizes[at])], sizes[at]
+        if sum(map(len, new)) > MAX_CHARS:  # long unbroken texts are not worth their memory
+            places, flat, sizes = {}, flat[:0], sizes[:0]
+        return found
+
+    return run
 
 
 def _binaries(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -163,10 +193,13 @@ def tokenize(df: DataFrame, tokenizer_file: str, end_id: int | None = END_ID) ->
         encoder = shared.value.get("encoder")
         if encoder is None:
             encoder = shared.value["encoder"] = _tokenizer(shared.value["config"])
+        encode, same_case = encoder
         for batch in batches:
             texts = batch.column("text")
-            for a, b in slices(texts):
-                ids, counts = encode_by_chunk(texts.slice(a, b - a), encoder, keep_space=False)
+            for a, b in slices(texts, SLICE_BYTES):
+                # The tokenizer takes these spellings for the same: fewer distinct words are left to encode.
+                plain = pc.replace_substring(texts.slice(a, b - a), "\n", " ")
+                ids, counts = encode_by_chunk(pc.ascii_lower(plain) if same_case else plain, encode, keep_space=False)
                 ids = np.insert(ids, np.repeat(np.cumsum(counts), len(end)), np.tile(end, b - a)) if end else ids
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), _binaries(ids.astype("<u2").view(np.uint8), 2 * (counts + len(end)))],
