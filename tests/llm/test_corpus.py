@@ -46,6 +46,24 @@ def test_components_equal_brute_force(spark, size, percent):
     assert all(row["kept"] == (row["doc_id"] == row["component_id"]) for row in got.values())
 
 
+def test_all_edited_copies_join_their_original(spark, monkeypatch):
+    rng = random.Random(2)
+    base = words(rng, 300)
+    texts = [" ".join(base)]
+    for _ in range(400):      # about 0.87 similar to the first text, 0.76 to one another
+        copy = list(base)
+        for at in rng.sample(range(0, 300, 4), 7):
+            copy[at] = f"new{rng.random()}"
+        texts.append(" ".join(copy))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    want = components(texts, 3, 85)
+    assert want == [0] * 401
+    for cell in (near_duplicates.CELL_SHINGLES, 20_000):
+        monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", cell)
+        got = {row["doc_id"]: row["component_id"] for row in near_duplicates.near_duplicates(df, 3, 85).collect()}
+        assert [got[i] for i in range(401)] == want
+
+
 def test_one_row_of_each_group_stays(spark):
     long = " ".join(f"w{i}" for i in range(50))
     rows = [(2, long, "a"), (1, long, "b"), (1, long, "b"), (None, long, "c"), (3, None, "d"), (4, "", None)]
