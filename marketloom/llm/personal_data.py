@@ -1,10 +1,10 @@
 """Personal data: exact patterns, and terms that give a protected entity away.
 
 Mail addresses, IPv4 addresses, card and phone numbers are found by pattern. Each distinct
-value is a protected entity. A term that stands near one entity in many different contexts
-and rarely anywhere else reveals it even after the value is gone: its disclosure is the
-probability of the entity given the term, counted over the whole corpus. Terms above the
-threshold are marked beside the pattern matches.
+value is a protected entity. A term that shares many different texts with one entity and
+is rare in others reveals it even after the value is gone: its disclosure is the probability
+of the entity given the term, counted over the distinct texts of the whole corpus. Terms above
+the threshold are marked wherever they occur, with the entity or without it.
 """
 
 from __future__ import annotations
@@ -20,17 +20,15 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-WORD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]+(?![^\x20\x09-\x0D])"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "term")
-REACH = 64
 MIN_CONTEXTS = 5
 MIN_DISCLOSURE = 0.5
 BROADCAST_TERMS = 1_000_000
 SPAN = "struct<start:int,end:int,value:string>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """Spans of all matches: code-point start, exclusive end, and the matched text.
 
     Positions follow from the lengths of the matches and of the pieces between them.
@@ -46,7 +44,7 @@ def matches(text: Column, pattern: str) -> Column:
         empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
         return F.when(F.size(found) == 0, empty["spans"]).otherwise(F.aggregate(steps, empty, step)["spans"])
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), walk)
+    return let(F.regexp_extract_all(text, pattern if isinstance(pattern, Column) else F.lit(pattern), F.lit(0)), walk)
 
 
 def _digits(value: Column) -> Column:
@@ -80,45 +78,72 @@ def pattern_spans(text: Column) -> Column:
                                  of("phone", PHONE, digit & text.contains("+"))))
 
 
-def _near(text: Column, spans: Column) -> Column:
-    """(entity, context, term, start, end) for the whole words within ``REACH`` characters of each span."""
-    def around(span: Column) -> Column:
-        begin = F.greatest(span["start"] - REACH, F.lit(0))
-        sides = ((begin, span["start"]), (span["end"], span["end"] + REACH))
-        found = F.concat(*[F.transform(matches(F.substring(text, a + 1, b - a), WORD), lambda word, a=a: F.struct(
-            (word["start"] + a).alias("start"), (word["end"] + a).alias("end"), F.lower(word["value"]).alias("term"))) for a, b in sides])
-        context = lambda words: F.xxhash64(F.transform(words, lambda word: word["term"]))
-        return let(found, lambda words: F.transform(words, lambda word: F.struct(
-            span["value"].alias("entity"), context(words).alias("context"), word["term"].alias("term"),
-            word["start"].alias("start"), word["end"].alias("end"))))
-    return F.flatten(F.transform(spans, around))
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of all spans, so that what is left keeps its position."""
+    def step(state: Column, s: Column) -> Column:
+        at, end = state["at"], F.greatest(state["at"], s["end"])
+        piece = F.concat(F.substring(text, at + 1, F.greatest(s["start"] - at, F.lit(0))),
+                         F.repeat(F.lit(" "), end - F.greatest(s["start"], at)))
+        return F.struct(end.alias("at"), F.concat(state["out"], F.array(piece)).alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    done = F.aggregate(spans, start, step, lambda state: F.concat(
+        F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
+def _any_of(words: Column) -> Column:
+    """Pattern that finds each of ``words`` as a whole word."""
+    quoted = F.transform(words, lambda word: F.concat(F.lit("\\Q"), F.replace(word, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E")))
+    return F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
+
+
+def telling_terms(texts: DataFrame, entities: DataFrame) -> DataFrame | None:
+    """Distinct ``term`` that reveal an entity, or None without entities in enough texts.
+
+    ``texts``: (text_key, plain) of distinct texts, ``entities``: (text_key, entity) distinct. A
+    term in more texts than an entity's count allows cannot reveal it, so common words are
+    left out before terms and entities are paired.
+    """
+    often = entities.groupBy("entity").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_CONTEXTS)
+    owners = stored(entities.join(often, "entity").groupBy("text_key").agg(
+        F.collect_list(F.struct("entity", "n")).alias("owners"), F.max("n").alias("most")), "entity-texts")
+    if owners.isEmpty():
+        return None
+    terms = F.explode(F.array_distinct(words_of(F.lower("plain")))).alias("term")
+    spread = stored(texts.select(terms).groupBy("term").agg(F.count("*").alias("spread")).where(
+        F.col("spread") >= MIN_CONTEXTS), "term-texts")
+    if spread.count() <= BROADCAST_TERMS:
+        spread = F.broadcast(spread)
+    pairs = texts.join(owners, "text_key").select("owners", "most", terms).join(spread, "term").where(
+        F.col("most") >= MIN_DISCLOSURE * F.col("spread")).select("term", "spread", F.explode("owners").alias("owner")).where(
+        F.col("owner.n") >= MIN_DISCLOSURE * F.col("spread"))
+    return stored(pairs.groupBy("owner.entity", "term", "spread").agg(F.count("*").alias("together")).where(
+        (F.col("together") >= MIN_CONTEXTS) & (F.col("together") >= MIN_DISCLOSURE * F.col("spread"))).select("term").distinct(), "telling-terms")
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` without ``text``, plus ``text_key`` (its digest), ``base`` and ``spans``.
 
-    ``base`` holds the pattern matches, ``spans`` these and the revealing terms, both sorted by
-    start, then kind. Null and empty texts have no spans. Terms are counted once per distinct
-    context, so copies of one text are one observation.
+    ``base`` holds the pattern matches, ``spans`` these and every occurrence of the revealing
+    terms, both sorted by start, then kind. Null and empty texts have no spans. Copies of one
+    text are one observation, both beside an entity and elsewhere.
     """
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    plain, words = fresh(df, "plain"), fresh(df, "words")
     found = df.withColumn("text_key", F.md5(value)).withColumn("base", pattern_spans(value))
-    found = stored(found.withColumn("near", F.when(F.size("base") > 0, _near(value, F.col("base")))).drop(text), "personal-data")
-    near = found.where("near is not null").select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
-    pairs = near.groupBy("entity", "term", "context").agg(F.lit(1).alias("one")).groupBy("entity", "term").agg(
-        F.count("one").alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-    pairs = stored(pairs, "entity-terms")
-    terms = pairs.select("term").distinct()
-    size = terms.count()
-    if not size:
-        return found.drop("near").withColumn("spans", F.col("base"))
-    spread = df.select(F.explode(F.array_distinct(words_of(F.lower(value)))).alias("term")).join(
-        F.broadcast(terms) if size <= BROADCAST_TERMS else terms, "term", "left_semi").groupBy("term").count()
-    telling = pairs.join(spread, "term").where(F.col("together") >= MIN_DISCLOSURE * F.col("count")).select("entity", "term")
-    extra = near.join(telling, ["entity", "term"]).groupBy("text_key").agg(F.collect_set(F.struct(
-        "start", F.lit(KINDS.index("term")).alias("kind"), "end", F.col("term").alias("value"))).alias("extra"))
-    return found.drop("near").join(extra, "text_key", "left").withColumn(
-        "spans", F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "extra")))).drop("extra")
+    found = stored(found.withColumn(plain, _blanked(value, F.col("base"))).drop(text), "personal-data")
+    entities = found.where(F.size("base") > 0).select("text_key", F.explode("base.value").alias("entity")).distinct()
+    texts = found.select("text_key", F.col(plain).alias("plain")).dropDuplicates(["text_key"])
+    telling = telling_terms(texts, entities)
+    if telling is None or not (size := telling.count()):
+        return found.drop(plain).withColumn("spans", F.col("base"))
+    marks = found.select("text_key", F.explode(F.array_distinct(words_of(F.col(plain)))).alias("word")).withColumn(
+        "term", F.lower("word")).join(F.broadcast(telling) if size <= BROADCAST_TERMS else telling, "term", "left_semi").groupBy(
+        "text_key").agg(F.collect_set("word").alias(words))
+    extra = F.transform(matches(F.col(plain), _any_of(F.col(words))), lambda span: F.struct(
+        span["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), span["end"].alias("end"), F.lower(span["value"]).alias("value")))
+    return found.join(marks, "text_key", "left").withColumn("spans", F.when(F.col(words).isNull(), F.col("base")).otherwise(
+        F.sort_array(F.concat("base", extra)))).drop(plain, words)
 
 
 def _written(spans: Column) -> Column:

@@ -59,11 +59,22 @@ def test_pattern_spans_equal_plain_python(spark):
 
 def test_revealing_terms_are_marked_and_common_ones_are_not(spark):
     talk = [f"today{i} the skipper{i} Zanzibo told us{i} box@mail.example.com and then{i} left{i}" for i in range(8)]
-    found = personal_data.find_personal_data(frame(spark, talk + ["and the boat and the sea"] * 2 + [f"and more {i}" for i in range(20)]))
+    found = personal_data.find_personal_data(frame(spark, talk + ["and the boat and the sea"] * 2 + [f"and the more {i}" for i in range(20)]))
     rows = {row["doc_id"]: {s["value"] for s in row["spans"]} for row in found.collect()}
     assert "zanzibo" in rows[0] and "and" not in rows[0] and not rows[8]
 
 
+def terms_found(spark, texts):
+    found = personal_data.find_personal_data(frame(spark, texts)).select("doc_id", "spans").collect()
+    return {row["doc_id"]: [(s["start"], s["end"]) for s in row["spans"] if s["kind"] == 4] for row in found}
+
+
+def test_revealing_terms_are_marked_without_their_value(spark):
+    talk = [f"a{i} Zan\\Ezibo b{i} box@mail.example.com c{i}" for i in range(8)]       # made-up name and address
+    found = terms_found(spark, talk + ["é zan\\ezibo, Zan\\Ezibo", "nobody here"])
+    assert found[0] == [(3, 12)] and found[8] == [(13, 22)] and not found[9]
+
+
 def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     docs = frame(spark)
     out = personal_data.redact(spark, docs, "")
