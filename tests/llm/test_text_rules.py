@@ -75,6 +75,11 @@ def test_revealing_terms_are_marked_without_their_value(spark):
     assert found[0] == [(3, 12)] and found[8] == [(13, 22)] and not found[9]
 
 
+def test_copies_do_not_hide_a_revealing_term(spark):
+    talk = [f"a{i} Zanzibo b{i} box@mail.example.com c{i}" for i in range(6)]       # made-up name and address
+    assert terms_found(spark, talk + talk[:1] * 40)[0] == [(3, 10)]
+
+
 def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     docs = frame(spark)
     out = personal_data.redact(spark, docs, "")
