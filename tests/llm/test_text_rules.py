@@ -80,6 +80,11 @@ def test_copies_do_not_hide_a_revealing_term(spark):
     assert terms_found(spark, talk + talk[:1] * 40)[0] == [(3, 10)]
 
 
+def test_a_name_far_from_its_address_is_revealing(spark):
+    talk = [f"Zanzibo {' '.join(f'w{i}x{k}' for k in range(40))} box@mail.example.com" for i in range(6)]       # made-up name and address
+    assert terms_found(spark, talk)[0] == [(0, 7)]
+
+
 def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     docs = frame(spark)
     out = personal_data.redact(spark, docs, "")
