@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,7 +37,7 @@ A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: The split pattern of byte-level BPE.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LANE = 64
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 8_000_000
 SLICES = ("slice long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pieces binary, "
           "pairs array<long>, uses array<long>, links binary, n_piece_links binary")
 
@@ -104,15 +105,20 @@ class Aligner:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Flat ids and ids per text of A and of B, and whether B gives back the text; if not, it has no tokens."""
-        a, b = [], []
+        a, b, n_a, n_b = array("i"), array("i"), array("i"), array("i")
         for text in texts:
             ids = self.encode_b(text)
-            same = b"".join([self.b_bytes[i] for i in ids]) == b" " + text.encode()
-            a.append(self.encode_a(" " + text) if same else [])
-            b.append(ids if same else [])
-        flat = lambda lists: np.array([i for ids in lists for i in ids], np.int64)
-        count = lambda lists: np.fromiter(map(len, lists), np.int64, len(lists))
-        return flat(a), count(a), flat(b), count(b), count(a) > 0
+            if b"".join([self.b_bytes[i] for i in ids]) == b" " + text.encode():
+                b.extend(ids)
+                n_b.append(len(ids))
+                ids = self.encode_a(" " + text)
+                a.extend(ids)
+                n_a.append(len(ids))
+            else:
+                n_a.append(0)
+                n_b.append(0)
+        a, b, n_a, n_b = (np.frombuffer(values, np.int32).astype(np.int64) for values in (a, b, n_a, n_b))
+        return a, n_a, b, n_b, n_a > 0
 
     def groups(self, a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> np.ndarray:
         """Bytes ``a1,a2|b1;a3|b2;`` of all groups as rows padded with zeros, one for each token in that order."""
