@@ -1,11 +1,11 @@
-"""Global rank and running sums without a single-partition window.
-
-A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task. Here the total order is cut into buckets at boundaries drawn from a
-small sample; each bucket runs its own window, and per-bucket totals (one
-row per bucket) give each bucket's offset. The result is exact whatever the
-boundaries: they only decide how evenly work spreads. Order columns must be
-non-null and together unique, so ties are broken by a key.
+"""Global rank, running sums, ranks within groups and exact quantiles without a single-task window.
+
+A window with ``orderBy`` and no ``partitionBy`` moves every row into one task, and one partitioned by a
+few groups moves a whole group into one. Here the total order is cut into as many buckets as the session has
+shuffle partitions, at boundaries drawn from a small sample. The boundaries are one array; each row finds
+its bucket by bisection. Each bucket runs its own window, and per-bucket totals (one row per bucket) give
+each bucket's offset. The result is exact whatever the boundaries: they only decide how evenly work
+spreads. Order columns must be non-null and together unique, so ties are broken by a key.
 """
 
 from __future__ import annotations
@@ -14,59 +14,52 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-ROWS_PER_BUCKET = 2_000_000
-SAMPLE_PER_BUCKET = 64
+SAMPLE_PER_BUCKET = 20
 
 
-def _before(order, values) -> Column:
-    """Column: the row comes strictly before the literal key ``values``."""
-    result = None
-    for (name, asc), value in reversed(list(zip(order, values))):
-        col, lit = F.col(name), F.lit(value)
-        strict = col < lit if asc else col > lit
-        result = strict if result is None else strict | ((col == lit) & result)
+def _before(order, values: Column) -> Column:
+    """Column: the row comes strictly before the key in struct ``values``."""
+    result = F.lit(False)
+    for name, asc in reversed(order):
+        col, bound = F.col(f"`{name}`"), values[name]
+        result = (col < bound if asc else col > bound) | ((col == bound) & result)
     return result
 
 
-def _bucket_expr(order, bounds, lo=0, hi=None) -> Column:
-    """Binary-search tree: index of the first boundary the row comes before."""
-    if hi is None:
-        hi = len(bounds)
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_before(order, bounds[mid]), _bucket_expr(order, bounds, lo, mid)).otherwise(
-        _bucket_expr(order, bounds, mid + 1, hi))
+def bucket_of(order, bounds: Column, n_bounds: int) -> Column:
+    """How many of the sorted ``bounds``, an array of structs named like ``order``, the row does not come before."""
+    def halve(span: Column, _) -> Column:
+        middle = F.floor((span["low"] + span["high"]) / 2).cast("int")
+        below = F.struct(span["low"].alias("low"), middle.alias("high"))
+        above = F.struct((middle + 1).alias("low"), span["high"].alias("high"))
+        return F.when(span["low"] == span["high"], span).when(_before(order, F.get(bounds, middle)), below).otherwise(above)
+
+    whole = F.struct(F.lit(0).alias("low"), F.lit(n_bounds).alias("high"))
+    steps = F.sequence(F.lit(1), F.lit(max(1, n_bounds.bit_length())))
+    return F.aggregate(steps, whole, halve, lambda span: span["low"])
 
 
 def _sort_cols(order):
-    return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
+    return [F.col(f"`{c}`").asc() if asc else F.col(f"`{c}`").desc() for c, asc in order]
 
 
-def assign_buckets(df: DataFrame, order, n_rows: int | None = None,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def assign_buckets(df: DataFrame, order, buckets: int | None = None) -> DataFrame:
     """Add ``_bucket``: contiguous ranges of the total order."""
-    n = df.count() if n_rows is None else n_rows
-    n_buckets = max(1, -(-n // rows_per_bucket))
-    if n_buckets == 1:
-        return df.withColumn("_bucket", F.lit(0))
-    fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(n, 1))
-    sample = (df.select(*[c for c, _ in order]).sample(fraction=fraction, seed=17)
-              .orderBy(*_sort_cols(order)).collect())
-    bounds = []
-    for i in range(1, n_buckets):
-        row = sample[min(len(sample) - 1, i * len(sample) // n_buckets)] if sample else None
-        if row is not None:
-            key = tuple(row)
-            if not bounds or bounds[-1] != key:
-                bounds.append(key)
-    return df.withColumn("_bucket", _bucket_expr(order, bounds))
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = df.select(*[F.col(f"`{c}`") for c, _ in order])
+    # The rows with the smallest hashes are a sample of bounded size; every task keeps only its own smallest.
+    sample = key.orderBy(F.xxhash64(*[F.col(f"`{c}`") for c in key.columns])).limit(SAMPLE_PER_BUCKET * buckets).orderBy(*_sort_cols(order)).collect()
+    bounds = [sample[i * len(sample) // buckets] for i in range(1, buckets)] if sample else []
+    schema = T.StructType([T.StructField("_bounds", T.ArrayType(key.schema))])
+    array = spark.createDataFrame([(bounds,)], schema)
+    return df.crossJoin(F.broadcast(array)).withColumn("_bucket", bucket_of(order, F.col("_bounds"), len(bounds))).drop("_bounds")
 
 
 def ordered_prefix(df: DataFrame, order, sums: dict[str, Column] | None = None,
-                   rank_col: str = "rank", n_rows: int | None = None,
-                   rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                   rank_col: str = "rank", buckets: int | None = None) -> DataFrame:
     """Add ``rank_col`` (1-based position in ``order``) and inclusive running sums.
 
     ``order`` is a list of (column, ascending) that is unique per row; ``sums``
@@ -75,8 +68,8 @@ def ordered_prefix(df: DataFrame, order, sums: dict[str, Column] | None = None,
     sums = sums or {}
     base = df
     for name, expr in sums.items():
-        base = base.withColumn(f"_v_{name}", expr.cast("double") if name != "_count" else expr)
-    base = assign_buckets(base, order, n_rows=n_rows, rows_per_bucket=rows_per_bucket)
+        base = base.withColumn(f"_v_{name}", expr.cast("double"))
+    base = assign_buckets(base, order, buckets)
     w = Window.partitionBy("_bucket").orderBy(*_sort_cols(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = base.withColumn("_local_rank", F.row_number().over(
@@ -99,6 +92,54 @@ def ordered_prefix(df: DataFrame, order, sums: dict[str, Column] | None = None,
     return out.drop(*drop)
 
 
+def _counted(df: DataFrame, groups: list[str], order) -> DataFrame:
+    """Distinct values of ``groups`` and ``order`` with the rows of the group before them (``_from``), up to them (``_to``) and in all (``_all``)."""
+    names = [name for name, _ in order]
+    counts = df.groupBy(*groups, *names).agg(F.count(F.lit(1)).alias("_n"))
+    running = ordered_prefix(counts, [*((g, True) for g in groups), *order], {"_through": F.col("_n")}, rank_col="_place")
+    totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_all"))
+    before = F.sum("_all").over(Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1))      # one row per group
+    totals = totals.withColumn("_start", F.coalesce(before, F.lit(0)))
+    joined = running.join(totals, groups) if groups else running.crossJoin(totals)
+    to = F.col("_through") - F.col("_start")
+    return joined.select(*groups, *names, (to - F.col("_n")).alias("_from"), to.alias("_to"), "_all")
+
+
+def rank_in_groups(df: DataFrame, groups: list[str], order, rank_col: str = "rank") -> DataFrame:
+    """Add ``rank_col``: 1-based rank in ``order`` within ``groups``, equal values sharing the first rank.
+
+    A large group is ranked by many tasks. Groups are few and, like the order columns, not null.
+    """
+    ranks = _counted(df, groups, order).select(*groups, *[name for name, _ in order], (F.col("_from") + 1).cast("int").alias(rank_col))
+    return df.join(ranks, [*groups, *[name for name, _ in order]])
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], quantiles: list[float], groups: list[str] | None = None) -> DataFrame:
+    """One row per group with an array of exact ``quantiles`` for each of ``columns``, interpolated between neighbours.
+
+    Nulls are left out; a column without values gives null. Values are counted and ordered by many tasks,
+    so none holds all distinct values of a column. Groups are few and not null.
+    """
+    groups = groups or []
+    stacked = df.select(*groups, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in columns])).alias("_cell")).select(
+        *groups, "_cell.*").where("_value is not null")
+    counted = _counted(stacked, [*groups, "_column"], [("_value", True)])
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_from") <= place) & (place < F.col("_to")), F.col("_value")))
+
+    def one(quantile: float, low: Column, high: Column) -> Column:
+        place = (F.col("_all") - 1) * F.lit(quantile)
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    ends = [at(edge((F.col("_all") - 1) * F.lit(q))).alias(f"_{name}{i}")
+            for i, q in enumerate(quantiles) for name, edge in (("low", F.floor), ("high", F.ceil))]
+    found = counted.groupBy(*groups, "_column", "_all").agg(*ends).select(*groups, "_column", F.array(
+        *[one(q, F.col(f"_low{i}"), F.col(f"_high{i}")) for i, q in enumerate(quantiles)]).alias("_found"))
+    return found.groupBy(*groups).agg(*[F.max(F.when(F.col("_column") == c, F.col("_found"))).alias(c) for c in columns])
+
+
 def total_row(df: DataFrame, sums: dict[str, Column]) -> DataFrame:
     """One-row totals (count and sums) used with ``ordered_prefix`` results."""
     return df.agg(F.count(F.lit(1)).alias("n"),

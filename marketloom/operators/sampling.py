@@ -30,5 +30,5 @@ def exact_sample(df: DataFrame, key: str, share: float, seed: str, flag: str = "
     n = df.count()
     k = sample_size(n, share, min_rows)
     ranked = ordered_prefix(df.withColumn("_u", seeded_uniform(key, seed)), [("_u", True), (key, True)],
-                            rank_col="_rank", n_rows=n)
+                            rank_col="_rank")
     return ranked.withColumn(flag, F.col("_rank") <= k).drop("_u", "_rank")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.columns import safe_div
+from marketloom.operators.prefix import exact_quantiles
 from marketloom.sources import tables
 
 # Window partition key of a series. The wide rows are hash-partitioned on
@@ -169,19 +170,21 @@ def history_tail(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
     return tail_rows(long_sales(spark, folder), n).select("id", "date", "sales")
 
 
-def future_frame(spark: SparkSession, folder: str, horizon: int = 28) -> DataFrame:
-    """The next ``horizon`` days of every series with its last known price."""
-    long = long_sales_enriched(spark, folder)
+def future_days(long: DataFrame, calendar: DataFrame, horizon: int) -> DataFrame:
+    """The ``horizon`` days after each series' last one: hierarchy, date, calendar fields and the last known price."""
     last = long.groupBy(*SERIES).agg(
         F.max("date").alias("_last"),
         F.max_by("sell_price", F.when(F.col("sell_price").isNotNull(), F.col("date"))).alias("sell_price"),
         *[F.first(c).alias(c) for c in ["dept_id", "cat_id", "state_id"]])
-    frame = last.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    frame = frame.withColumn("date", F.date_add("_last", F.col("_h")))
-    cal = calendar(spark, folder).select("date", "wm_yr_wk")
-    frame = frame.join(cal, "date", "left")
-    return frame.select("id", "item_id", "dept_id", "cat_id", "store_id", "state_id", "date", "wm_yr_wk",
-                        "sell_price", F.lit(None).cast("int").alias("sales"))
+    frame = last.withColumn("date", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon)))).drop("_last")
+    fields = [c for c in calendar.columns if c == "date" or c in long.columns]
+    return frame.join(calendar.select(*fields), "date", "left").withColumn("sales", F.lit(None).cast("int"))
+
+
+def future_frame(spark: SparkSession, folder: str, horizon: int = 28) -> DataFrame:
+    """The next ``horizon`` days of every series with its last known price."""
+    frame = future_days(long_sales_enriched(spark, folder), calendar(spark, folder), horizon)
+    return frame.select("id", "item_id", "dept_id", "cat_id", "store_id", "state_id", "date", "wm_yr_wk", "sell_price", "sales")
 
 
 def resolve_requests(requests: DataFrame, series_ids: DataFrame) -> DataFrame:
@@ -293,7 +296,7 @@ def notable_series(spark: SparkSession, folder: str, top: int = 10) -> DataFrame
     fast = stats.where(F.col("mu") > 2).orderBy(F.desc("units"), "id").limit(1).withColumn("kind", F.lit("fast"))
     slow = stats.where(F.col("mu") < 0.5).orderBy(F.desc("units"), "id").limit(1).withColumn(
         "kind", F.lit("slow"))
-    med = stats.agg(F.median("mu").alias("_med"))
+    med = exact_quantiles(stats, ["mu"], [0.5]).select(F.col("mu")[0].alias("_med"))
     near = stats.crossJoin(med).withColumn("_dist", F.abs(F.col("mu") - F.col("_med")))
     median = near.where(F.col("mu").isNotNull()).orderBy("_dist", F.desc("units"), "id").limit(1).withColumn(
         "kind", F.lit("median")).drop("_med", "_dist")

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.prefix import rank_in_groups
 from marketloom.plans import demand
 
 LAGS = (7, 14, 28, 91, 364)
@@ -157,8 +158,7 @@ def code_table(series: DataFrame, columns=CODE_COLUMNS) -> DataFrame:
     allv = frames[0]
     for f in frames[1:]:
         allv = allv.unionByName(f)
-    w = Window.partitionBy("column_name").orderBy("value")
-    return allv.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    return rank_in_groups(allv, ["column_name"], [("value", True)]).select("column_name", "value", (F.col("rank") - 1).alias("code"))
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, columns=CODE_COLUMNS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketloom.operators.prefix import exact_quantiles
 from marketloom.plans import demand
 from marketloom.plans.demand import SERIES
 
@@ -136,7 +137,7 @@ def series_wmape(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.abs(F.col("actual") - F.coalesce(F.col("forecast"), F.lit(0.0)))).alias("_err"))
     per = per.where(F.col("volume") > 0).select(
         "id", F.lit(None).cast("string").alias("stat"), "volume", (F.col("_err") / F.col("volume")).alias("wmape"))
-    q = per.agg(F.percentile("wmape", F.array(F.lit(0.5), F.lit(0.75), F.lit(0.9))).alias("_q"))
+    q = exact_quantiles(per, ["wmape"], [0.5, 0.75, 0.9]).select(F.coalesce("wmape", F.array_repeat(F.lit(None).cast("double"), 3)).alias("_q"))
     stats = q.select(F.inline(F.arrays_zip(F.array(F.lit("median"), F.lit("p75"), F.lit("p90")).alias("stat"),
                                            F.col("_q").alias("wmape"))))
     stats = stats.select(F.lit(None).cast("string").alias("id"), "stat", F.lit(None).cast("long").alias("volume"),

@@ -389,7 +389,7 @@ def conversion_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFra
         F.col("converted").cast("double").alias("label"),
         seeded_uniform("session_id", f"train-{seed}").alias("_u"))
     n = rows.count()
-    ranked = ordered_prefix(rows, [("_u", True), ("session_id", True)], n_rows=n)
+    ranked = ordered_prefix(rows, [("_u", True), ("session_id", True)])
     cut = int(TRAIN_SHARE * n)
     fold = F.floor(seeded_uniform("session_id", f"fold-{seed}") * FOLDS).cast("int")
     return ranked.select("*", F.when(F.col("rank") <= cut, "train").otherwise("test").alias("part"),

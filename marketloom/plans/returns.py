@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.components import connected_components, star_edges
-from marketloom.operators.prefix import ordered_prefix
+from marketloom.operators.prefix import exact_quantiles, ordered_prefix
 from marketloom.sources import tables
 
 EXPENSIVE_CATEGORIES = ("apparel", "footwear", "electronics")
@@ -179,7 +179,8 @@ def fill_medians(base: DataFrame, medians: DataFrame) -> DataFrame:
 
 
 def feature_medians(base: DataFrame) -> DataFrame:
-    return base.agg(*[F.median(c).cast("double").alias(f"_med_{c}") for c in MEDIAN_FILLED])
+    """One row with the median of each feature that has gaps (null where it has no value at all)."""
+    return exact_quantiles(base, list(MEDIAN_FILLED), [0.5]).select(*[F.col(c)[0].alias(f"_med_{c}") for c in MEDIAN_FILLED])
 
 
 def fraud_features_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,10 +254,11 @@ def rates_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_signal_profile(spark: SparkSession, folder: str) -> DataFrame:
     rets = returns_table(spark, folder).join(orders(spark, folder).select("order_id", "item_price"), "order_id")
+    medians = exact_quantiles(rets, ["item_price"], [0.5], ["is_fraud"])
     return rets.groupBy("is_fraud").agg(
         F.count(F.lit(1)).alias("n"), F.avg("days_to_return").alias("mean_days_to_return"),
-        F.avg(F.when(F.col("condition") != "new", 1.0).otherwise(0.0)).alias("share_not_new"),
-        F.median("item_price").cast("double").alias("median_price"))
+        F.avg(F.when(F.col("condition") != "new", 1.0).otherwise(0.0)).alias("share_not_new")).join(
+        medians.select("is_fraud", F.col("item_price")[0].alias("median_price")), "is_fraud", "left")
 
 
 def cohort_fraud_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +279,7 @@ def cohort_fraud_rates(spark: SparkSession, folder: str) -> DataFrame:
 def time_rank_split(frame: DataFrame, date_col: str, key: str, train_share: float = 0.8) -> DataFrame:
     """First floor(share * n) rows by (date, key) are 'train'; a distributed global rank."""
     n = frame.count()
-    ranked = ordered_prefix(frame, [(date_col, True), (key, True)], n_rows=n)
+    ranked = ordered_prefix(frame, [(date_col, True), (key, True)])
     cut = int(train_share * n)
     return ranked.withColumn("part", F.when(F.col("rank") <= cut, "train").otherwise("test"))
 
@@ -297,11 +299,11 @@ def sample_exact(spark: SparkSession, folder: str, share: float = 0.2, seed: str
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
     ords = orders(spark, folder).where(F.col("item_price").isNotNull())
+    quartiles = exact_quantiles(ords, ["item_price"], [0.25, 0.5, 0.75], ["category"]).withColumnRenamed("item_price", "_q")
     return ords.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.avg("item_price").alias("mean"), F.stddev_samp("item_price").alias("std"),
         F.min("item_price").alias("min"),
-        F.percentile("item_price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("item_price").alias("max")).select(
+        F.max("item_price").alias("max")).join(quartiles, "category").select(
         "category", "n", "mean", "std", "min", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p75"), "max")
 

@@ -1,12 +1,15 @@
 """Property tests: distributed operators equal plain computations whatever the partitioning."""
 
+import time
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.components import connected_components, star_edges
 from marketloom.operators.sampling import exact_sample, sample_size
-from marketloom.operators.prefix import ordered_prefix
+from marketloom.operators.prefix import exact_quantiles, ordered_prefix, rank_in_groups
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -18,7 +21,7 @@ def test_prefix_equals_sorted_running_sums(spark, scores, parts, per_bucket):
     rows = [(float(s), i, float((i * 7) % 5)) for i, s in enumerate(scores)]
     df = spark.createDataFrame(rows, "score double, key int, v double").repartition(parts)
     got = ordered_prefix(df, [("score", False), ("key", True)], {"cum": F.col("v")},
-                         rows_per_bucket=per_bucket).collect()
+                         buckets=per_bucket).collect()
     ordered = sorted(rows, key=lambda r: (-r[0], r[1]))
     want, total = {}, 0.0
     for rank, (_, key, v) in enumerate(ordered, start=1):
@@ -27,6 +30,27 @@ def test_prefix_equals_sorted_running_sums(spark, scores, parts, per_bucket):
     assert {r["key"]: (r["rank"], r["cum"]) for r in got} == want
 
 
+@SETTINGS
+@given(values=st.lists(st.tuples(st.sampled_from("ab"), st.one_of(st.none(), st.integers(-3, 3), st.floats(-9, 9))), min_size=1, max_size=60),
+       quantile=st.floats(0, 1))
+def test_quantiles_and_ranks_equal_single_task_versions(spark, values, quantile):
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, v in values], "g string, v double").repartition(3)
+    got = {r["g"]: r["v"] for r in exact_quantiles(df, ["v"], [quantile, 0.5], ["g"]).collect()}
+    want = df.groupBy("g").agg(F.percentile("v", F.array(F.lit(quantile), F.lit(0.5))).alias("q")).where("q is not null").collect()
+    assert got == {r["g"]: r["q"] for r in want}
+    ranked = rank_in_groups(df.dropna(), ["g"], [("v", False)])
+    by_window = F.rank().over(Window.partitionBy("g").orderBy(F.desc("v")))
+    assert ranked.count() == df.dropna().count() and ranked.withColumn("w", by_window).where("w != rank").count() == 0
+
+
+def test_thousands_of_buckets_plan_quickly(spark):
+    df = spark.range(20_000).select((F.col("id") * 7919 % 20_011).alias("v"))
+    begin = time.monotonic()
+    out = ordered_prefix(df, [("v", True)], buckets=4000)
+    assert out.explain() is None and time.monotonic() - begin < 20
+    assert out.withColumn("w", F.row_number().over(Window.orderBy("v"))).where("w != rank").count() == 0
+
+
 def _brute_components(holders):
     parent = {}
 
