@@ -21,7 +21,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of the documents that pass all stages, in training order."""
+    """Token ids of the documents that pass all stages; sorted by ``position`` they are in training order."""
     docs = documents(spark, folder)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"corpus-{name}")

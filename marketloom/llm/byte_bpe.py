@@ -241,8 +241,14 @@ def decode_bpe(df: DataFrame, rank_file: str, ids: str = "token_ids", out: str =
 
 
 def token_ids(spark, docs: DataFrame, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` in place of ``text``."""
-    return encode_bpe(docs, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)).drop("text")
+    """``docs``, a table read from files, with ``token_ids`` in place of ``text`` and each row's ``position``.
+
+    Positions ascend in the order in which the table was written, so the training order of an earlier
+    stage outlives readers that take files in any order. Existing columns of these names are replaced.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    placed = docs.withColumn("position", F.shiftleft(part, 40) + F.col("_metadata.row_index"))
+    return encode_bpe(placed, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANK_FILE)).drop("text")
 
 
 def bpe_round_trip(spark, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ REGION_ROWS = 20_000
 DEPTHS = (3, 5, 8)
 SLACK = 0.2
 BROADCAST_SETS = 1_000_000
-WORD_BYTES = 4_000_000
+WORD_BYTES = 1_000_000
 CELL_SETS, CELL_SHINGLES = 10_000, 250_000
 
 

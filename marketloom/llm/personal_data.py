@@ -3,8 +3,10 @@
 Mail addresses, IPv4 addresses, card and phone numbers are found by pattern. Each distinct
 value is a protected entity. A term that shares many different texts with one entity and
 is rare in others reveals it even after the value is gone: its disclosure is the probability
-of the entity given the term, counted over the distinct texts of the whole corpus. Terms above
-the threshold are marked wherever they occur, with the entity or without it.
+of the entity given the term, counted over the distinct texts of the whole corpus. It must reach
+a threshold, be many times the entity's share of all texts, and be too clear for chance; a
+contact address that stands under most texts is thus revealed by no word. Such terms are marked
+wherever they occur, with the entity or without it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = ("email", "ip", "card", "phone", "term")
 MIN_CONTEXTS = 5
 MIN_DISCLOSURE = 0.5
+MIN_LIFT = 10
+MIN_EVIDENCE = 20       # natural units: a chance of about 2e-9 that a term meets an entity so often
 BROADCAST_TERMS = 1_000_000
 SPAN = "struct<start:int,end:int,value:string>"
 
@@ -97,6 +101,12 @@ def _any_of(words: Column) -> Column:
     return F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
 
 
+def _evidence(together: Column, spread: Column, base: Column) -> Column:
+    """Information gained, over all texts of a term, on an entity found in a share ``base`` of all texts."""
+    apart = spread - together
+    return together * F.log(together / spread / base) + F.when(apart > 0, apart * F.log(apart / spread / (1 - base))).otherwise(0.0)
+
+
 def telling_terms(texts: DataFrame, entities: DataFrame) -> DataFrame | None:
     """Distinct ``term`` that reveal an entity, or None without entities in enough texts.
 
@@ -109,6 +119,7 @@ def telling_terms(texts: DataFrame, entities: DataFrame) -> DataFrame | None:
         F.collect_list(F.struct("entity", "n")).alias("owners"), F.max("n").alias("most")), "entity-texts")
     if owners.isEmpty():
         return None
+    n_texts = texts.count()
     terms = F.explode(F.array_distinct(words_of(F.lower("plain")))).alias("term")
     spread = stored(texts.select(terms).groupBy("term").agg(F.count("*").alias("spread")).where(
         F.col("spread") >= MIN_CONTEXTS), "term-texts")
@@ -117,8 +128,10 @@ def telling_terms(texts: DataFrame, entities: DataFrame) -> DataFrame | None:
     pairs = texts.join(owners, "text_key").select("owners", "most", terms).join(spread, "term").where(
         F.col("most") >= MIN_DISCLOSURE * F.col("spread")).select("term", "spread", F.explode("owners").alias("owner")).where(
         F.col("owner.n") >= MIN_DISCLOSURE * F.col("spread"))
-    return stored(pairs.groupBy("owner.entity", "term", "spread").agg(F.count("*").alias("together")).where(
-        (F.col("together") >= MIN_CONTEXTS) & (F.col("together") >= MIN_DISCLOSURE * F.col("spread"))).select("term").distinct(), "telling-terms")
+    together, spread, base = F.col("together"), F.col("spread"), F.col("n") / n_texts
+    return stored(pairs.groupBy("owner.entity", "owner.n", "term", "spread").agg(F.count("*").alias("together")).where(
+        (together >= MIN_CONTEXTS) & (together >= MIN_DISCLOSURE * spread) & (together >= MIN_LIFT * base * spread)).where(
+        _evidence(together, spread, base) >= MIN_EVIDENCE).select("term").distinct(), "telling-terms")
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
@@ -131,18 +144,20 @@ def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     value = F.coalesce(F.col(text).cast("string"), F.lit(""))
     plain, words = fresh(df, "plain"), fresh(df, "words")
     found = df.withColumn("text_key", F.md5(value)).withColumn("base", pattern_spans(value))
-    found = stored(found.withColumn(plain, _blanked(value, F.col("base"))).drop(text), "personal-data")
+    # Texts are read again where words are needed: the patterns cost less than a second copy of all texts.
+    blanked = found.withColumn(plain, _blanked(value, F.col("base"))).drop(text)
+    found = stored(found.drop(text), "personal-data")
     entities = found.where(F.size("base") > 0).select("text_key", F.explode("base.value").alias("entity")).distinct()
-    texts = found.select("text_key", F.col(plain).alias("plain")).dropDuplicates(["text_key"])
+    texts = blanked.select("text_key", F.col(plain).alias("plain")).dropDuplicates(["text_key"])
     telling = telling_terms(texts, entities)
     if telling is None or not (size := telling.count()):
-        return found.drop(plain).withColumn("spans", F.col("base"))
-    marks = found.select("text_key", F.explode(F.array_distinct(words_of(F.col(plain)))).alias("word")).withColumn(
+        return found.withColumn("spans", F.col("base"))
+    marks = blanked.select("text_key", F.explode(F.array_distinct(words_of(F.col(plain)))).alias("word")).withColumn(
         "term", F.lower("word")).join(F.broadcast(telling) if size <= BROADCAST_TERMS else telling, "term", "left_semi").groupBy(
         "text_key").agg(F.collect_set("word").alias(words))
     extra = F.transform(matches(F.col(plain), _any_of(F.col(words))), lambda span: F.struct(
         span["start"].alias("start"), F.lit(KINDS.index("term")).alias("kind"), span["end"].alias("end"), F.lower(span["value"]).alias("value")))
-    return found.join(marks, "text_key", "left").withColumn("spans", F.when(F.col(words).isNull(), F.col("base")).otherwise(
+    return blanked.join(marks, "text_key", "left").withColumn("spans", F.when(F.col(words).isNull(), F.col("base")).otherwise(
         F.sort_array(F.concat("base", extra)))).drop(plain, words)
 
 

@@ -51,7 +51,7 @@ def _repeated_words(windows: Column) -> Column:
 
 def signals(df: DataFrame, text: str, name: str) -> DataFrame:
     """``df`` with struct ``name`` of counts per text; null texts count as empty."""
-    source, words, windows = (f"{name}_{part}" for part in ("text", "words", "windows"))
+    source, words, windows = (fresh(df, f"{name}_{part}") for part in ("text", "words", "windows"))
     value = F.col(source)
     lines = F.filter(F.split(value, "\n"), lambda line: F.length(F.trim(line, F.lit(WHITE))) > 0)
     hashes = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW),

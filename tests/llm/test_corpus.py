@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.llm import chat_format, html_text, mixing, near_duplicates, quality_classifier
+from marketloom.llm import byte_bpe, chat_format, html_text, mixing, near_duplicates, quality_classifier
 
 
 def words(rng, n):
@@ -150,6 +150,17 @@ def test_classifier_separates_held_out_documents(spark):
     assert {row["score"] for row in alone} == {0.5}
 
 
+def test_mixed_order_survives_storage_in_several_files(spark, tmp_path):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.concat(F.lit("s"), F.floor(F.sqrt("id") / 20)).alias("source"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    mixing.in_mixed_order(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    mixed = spark.read.parquet(str(tmp_path / "mixed"))
+    assert len(mixed.inputFiles()) > 3
+    got = byte_bpe.token_ids(spark, mixed, "").orderBy("position").select("doc_id").collect()
+    assert got == mixing.mix(docs).orderBy("mix.order").select("doc_id").collect()
+
+
 def test_pipeline_runs_on_odd_rows(spark, odd_dir):
     import corpus_pipeline
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")

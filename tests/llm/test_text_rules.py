@@ -1,5 +1,6 @@
 """Quality rules, personal data and fingerprints against plain Python; all texts are made up."""
 
+import random
 import re
 from collections import Counter
 
@@ -13,8 +14,13 @@ PATTERNS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-
             r"\+[0-9][\x20().0-9-]+[0-9]"]
 
 
+#: Texts without any personal data, beside which a name and its address are rare.
+OTHERS = [f"other text {i} without a name" for i in range(600)]
+
+
 def frame(spark, texts=TEXTS):
-    return spark.createDataFrame([(i, t, "q", 1) for i, t in enumerate(texts)], "doc_id long, text string, quality string, n_words int")
+    return spark.createDataFrame([(i, t, "q", 1, "x") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, quality string, n_words int, quality_words string")
 
 
 def test_counts_equal_plain_python(spark):
@@ -59,7 +65,7 @@ def test_pattern_spans_equal_plain_python(spark):
 
 def test_revealing_terms_are_marked_and_common_ones_are_not(spark):
     talk = [f"today{i} the skipper{i} Zanzibo told us{i} box@mail.example.com and then{i} left{i}" for i in range(8)]
-    found = personal_data.find_personal_data(frame(spark, talk + ["and the boat and the sea"] * 2 + [f"and the more {i}" for i in range(20)]))
+    found = personal_data.find_personal_data(frame(spark, talk + ["and the boat and the sea"] * 2 + [f"and the more {i}" for i in range(20)] + OTHERS))
     rows = {row["doc_id"]: {s["value"] for s in row["spans"]} for row in found.collect()}
     assert "zanzibo" in rows[0] and "and" not in rows[0] and not rows[8]
 
@@ -71,18 +77,26 @@ def terms_found(spark, texts):
 
 def test_revealing_terms_are_marked_without_their_value(spark):
     talk = [f"a{i} Zan\\Ezibo b{i} box@mail.example.com c{i}" for i in range(8)]       # made-up name and address
-    found = terms_found(spark, talk + ["é zan\\ezibo, Zan\\Ezibo", "nobody here"])
+    found = terms_found(spark, talk + ["é zan\\ezibo, Zan\\Ezibo", "nobody here"] + OTHERS)
     assert found[0] == [(3, 12)] and found[8] == [(13, 22)] and not found[9]
 
 
 def test_copies_do_not_hide_a_revealing_term(spark):
     talk = [f"a{i} Zanzibo b{i} box@mail.example.com c{i}" for i in range(6)]       # made-up name and address
-    assert terms_found(spark, talk + talk[:1] * 40)[0] == [(3, 10)]
+    assert terms_found(spark, talk + talk[:1] * 40 + OTHERS)[0] == [(3, 10)]
 
 
 def test_a_name_far_from_its_address_is_revealing(spark):
     talk = [f"Zanzibo {' '.join(f'w{i}x{k}' for k in range(40))} box@mail.example.com" for i in range(6)]       # made-up name and address
-    assert terms_found(spark, talk)[0] == [(0, 7)]
+    assert terms_found(spark, talk + OTHERS)[0] == [(0, 7)]
+
+
+def test_an_address_under_most_texts_is_revealed_by_no_word(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randint(0, 300)}" for _ in range(60)) + (" write to desk@mail.example.com" if i % 5 < 3 else "")
+             for i in range(200)]       # made-up address
+    out = personal_data.redact(spark, frame(spark, texts), "").collect()
+    assert {row["doc_id"]: row["text"] for row in out} == {i: text.replace("desk@mail.example.com", "[EMAIL]") for i, text in enumerate(texts)}
 
 
 def test_redaction_replaces_spans_and_keeps_the_rest(spark):
