@@ -380,14 +380,15 @@ FOLDS = 3
 TRAIN_SHARE = 0.8
 
 
+def conversion_inputs(sessions: DataFrame) -> DataFrame:
+    """Session key, segment, cart value, the model's inputs as doubles (``x_``) and the label."""
+    return sessions.select("session_id", "segment", "cart_value", *[F.col(c).cast("double").alias(f"x_{c}") for c in CONVERSION_FEATURES],
+                           F.col("converted").cast("double").alias("label"))
+
+
 def conversion_rows(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Sessions with double features, label, and an exact 80% seeded training part in 3 folds."""
-    sess = pricing.sessions(spark, folder)
-    rows = sess.select(
-        "session_id", "segment", "cart_value",
-        *[F.col(c).cast("double").alias(f"x_{c}") for c in CONVERSION_FEATURES],
-        F.col("converted").cast("double").alias("label"),
-        seeded_uniform("session_id", f"train-{seed}").alias("_u"))
+    rows = conversion_inputs(pricing.sessions(spark, folder)).withColumn("_u", seeded_uniform("session_id", f"train-{seed}"))
     n = rows.count()
     ranked = ordered_prefix(rows, [("_u", True), ("session_id", True)])
     cut = int(TRAIN_SHARE * n)

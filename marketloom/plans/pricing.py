@@ -65,17 +65,22 @@ def price_curves(spark: SparkSession, folder: str) -> DataFrame:
                                                         "expected_margin")
 
 
-def recommend_frame(curves: DataFrame, min_p_convert: float = 0.0) -> DataFrame:
-    """Per session: rounded p (4) and margin (2); best eligible margin, ties by menu order."""
+def recommend_frame(curves: DataFrame, min_p_convert: float = 0.0, margins: dict[str, str] | None = None) -> DataFrame:
+    """Per session: rounded p (4) and margin (2); best eligible margin, ties by menu order.
+
+    ``margins`` names a column for the margin of each option that shall stand beside the offer.
+    """
+    margins = margins or {}
     r = curves.withColumn("_p", round_half_up("p_convert", 4)).withColumn("_em", round_half_up("expected_margin", 2))
     r = r.withColumn("_eligible", (F.col("_p") >= min_p_convert).cast("int"))
     pick = F.max_by(F.struct("option", "price", "_p", "_em"),
                     F.struct(F.col("_eligible"), F.col("_em"), -F.col("position")))
     agg = r.groupBy("session_id").agg(pick.alias("_best"),
-                                      F.max(F.when(F.col("option") == FLAT_OPTION, F.col("_em"))).alias("_flat"))
+                                      F.max(F.when(F.col("option") == FLAT_OPTION, F.col("_em"))).alias("_flat"),
+                                      *[F.max(F.when(F.col("option") == o, F.col("_em"))).alias(name) for o, name in margins.items()])
     return agg.select("session_id", F.col("_best.option").alias("option"), F.col("_best.price").alias("price"),
                       F.col("_best._p").alias("p_convert"), F.col("_best._em").alias("expected_margin"),
-                      (F.col("_best._em") - F.col("_flat")).alias("gain_vs_flat"))
+                      (F.col("_best._em") - F.col("_flat")).alias("gain_vs_flat"), *margins.values())
 
 
 def shipping_recommendations(spark: SparkSession, folder: str, min_p_convert: float = 0.0,
