@@ -102,6 +102,23 @@ def add_rolling(df: DataFrame, windows=ROLL_WINDOWS, target: str = "sales") -> D
     return out.withColumns(cols).drop("_run_n", "_run_s", "_run_q")
 
 
+def add_rolling_aggregates(df: DataFrame, windows=ROLL_WINDOWS, target: str = "sales") -> DataFrame:
+    """Minimum, maximum, sum, count and median of the non-null values in the previous w rows, current row excluded.
+
+    Frames are sorted for their median row by row, so windows should stay at weeks or months of days.
+    """
+    cols = {}
+    for width in windows:
+        frame = demand.series_window().rowsBetween(-width, -1)
+        ordered = F.array_sort(F.collect_list(target).over(frame))
+        n = F.size(ordered)
+        middle = (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+        cols |= {f"{target}_roll_{width}_{name}": of(target).over(frame) for name, of in (
+            ("min", F.min), ("max", F.max), ("sum", F.sum), ("count", F.count))}
+        cols[f"{target}_roll_{width}_median"] = F.when(n > 0, middle)
+    return df.withColumns(cols)
+
+
 def add_rolling_shifted(df: DataFrame, windows=SHIFTED_WINDOWS, shift: int = SHIFT,
                         target: str = "sales", block: int = 7) -> DataFrame:
     """Mean, sample deviation and max of rows t-shift-w+1 .. t-shift, needing max(1, w//2) values.
@@ -196,6 +213,12 @@ def rolling_features(spark: SparkSession, folder: str) -> DataFrame:
     return add_rolling(long).select("id", "date", *cols)
 
 
+def rolling_aggregates(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing minimum, maximum, sum, count and median of each series' sales over the previous 7 and 28 rows."""
+    cols = [f"sales_roll_{w}_{s}" for w in ROLL_WINDOWS for s in ("min", "max", "sum", "count", "median")]
+    return add_rolling_aggregates(demand.long_sales(spark, folder)).select("id", "date", *cols)
+
+
 def rolling_shifted(spark: SparkSession, folder: str) -> DataFrame:
     long = demand.long_sales(spark, folder)
     cols = [f"sales_r{s}_{w}" for w in SHIFTED_WINDOWS for s in ("mean", "std", "max")]

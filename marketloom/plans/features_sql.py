@@ -55,6 +55,17 @@ FROM long WINDOW s AS (PARTITION BY id ORDER BY date)
 """
 
 
+def _aggregate_columns(windows=(7, 28)) -> str:
+    return ", ".join(f"{name}(sales) OVER (s ROWS BETWEEN {w} PRECEDING AND 1 PRECEDING) AS sales_roll_{w}_{name}"
+                     for w in windows for name in ("min", "max", "sum", "count", "median"))
+
+
+ROLLING_AGGREGATES_SQL = "WITH " + LONG_SALES_CTE + f"""
+SELECT id, date, {_aggregate_columns()}
+FROM long WINDOW s AS (PARTITION BY id ORDER BY date)
+"""
+
+
 def _shifted_columns(shift: int = 7, windows=(7, 14, 28, 91)) -> str:
     parts = []
     for w in windows:

@@ -125,7 +125,11 @@ def forecast_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
         part = df.select(F.lit(name).alias("model"), "date", "actual", "forecast")
         stacked = part if stacked is None else stacked.unionByName(part)
     train_totals = demand.daily_totals(split.where(F.col("part") == "train"))
-    metrics = daily_total_metrics(stacked, models["SeasonalNaive(m=7)"], train_totals)
+    return ranked_models(daily_total_metrics(stacked, models["SeasonalNaive(m=7)"], train_totals))
+
+
+def ranked_models(metrics: DataFrame) -> DataFrame:
+    """``metrics``, one row per model, with ``rank`` by WMAPE; missing ones last, ties by name."""
     rank = F.row_number().over(Window.orderBy(F.col("wmape").asc_nulls_last(), "model"))
     return metrics.withColumn("rank", rank.cast("int"))
 

@@ -11,6 +11,7 @@ CASES = [
     (features.fourier_features, features_sql.FOURIER_FEATURES_SQL),
     (features.lag_features, features_sql.LAG_FEATURES_SQL),
     (features.rolling_features, features_sql.ROLLING_FEATURES_SQL),
+    (features.rolling_aggregates, features_sql.ROLLING_AGGREGATES_SQL),
     (features.rolling_shifted, features_sql.ROLLING_SHIFTED_SQL),
     (features.price_features, features_sql.PRICE_FEATURES_SQL),
     (features.event_flags, features_sql.EVENT_FLAGS_SQL),
