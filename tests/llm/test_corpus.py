@@ -74,14 +74,32 @@ def test_one_row_of_each_group_stays(spark):
     assert near_duplicates.drop_duplicates(spark, docs.limit(0), "").count() == 0
 
 
-def test_sources_stay_within_one_block_of_their_weight(spark):
-    weights = {"a": 0.5, "b": 0.3, "c": 0.2}
-    quota = mixing.quotas(weights, 1000)
-    seen = dict.fromkeys(weights, 0)
-    for source, _, slot in mixing.schedule(quota, 1000):
-        seen[source] += 1
-        assert all(abs(seen[s] - quota[s] / 1000 * (slot + 1)) < 1 for s in seen)
-    assert seen == {"a": 500, "b": 300, "c": 200}
+@pytest.mark.parametrize("weights", [[2 / 3, 1 / 3], [0.5, 0.3, 0.2], [0.7, 0.2996, 0.0002, 0.0002], [k ** 0.5 for k in range(1, 30)]])
+def test_mixing_stays_within_a_block_of_true_weights(weights):
+    total, seen, slots = sum(weights), [0] * len(weights), 0
+    shares = [w / total for w in weights]
+    for start, length, quotas in mixing.periods(weights, [int(s * 100_000) + 1 for s in shares], least=1000):
+        if start + length > 99_000:         # from here on the first sources run out
+            break
+        assert start == slots and sum(n for _, _, n in quotas) == length
+        assert all(seen[s] == before for s, before, _ in quotas)
+        for s, _, slot in mixing.schedule({s: n for s, _, n in quotas}, length):
+            assert slot + start == slots
+            seen[s] += 1
+            slots += 1
+            assert all(abs(n - share * slots) * mixing.SLOT_ROWS < mixing.BLOCK_ROWS for n, share in zip(seen, shares))
+    assert slots > 95_000
+
+
+def test_mixing_places_each_part_once_when_sources_run_out():
+    parts, seen, last = [5000, 3, 0, 700], set(), -1
+    for start, length, quotas in mixing.periods([0.001, 0.9, 0.05, 0.049], parts, least=100):
+        before = {s: n for s, n, _ in quotas}
+        for s, i, slot in mixing.schedule({s: n for s, _, n in quotas}, length):
+            assert start + slot > last
+            last = start + slot
+            seen.add((s, before[s] + i))
+    assert seen == {(s, i) for s, n in enumerate(parts) for i in range(n)}
 
 
 def test_mixing_keeps_every_row_once(spark):
