@@ -3,7 +3,9 @@
 Each rule votes good (1), bad (-1) or abstains (0). Documents fall into few distinct vote
 patterns; expectation-maximisation over the pattern counts estimates how often each rule
 votes bad on good and on bad documents, and every document gets the posterior probability
-of being good. No rule alone decides, and no labels are needed.
+of being good. No labels are needed. Every kind of junk is covered by more than one rule, and
+the estimates are drawn towards modest starting values, so that no rule alone decides: code,
+tables and text without spaces look odd to one rule, junk looks odd to several.
 """
 
 from __future__ import annotations
@@ -23,7 +25,14 @@ WINDOW = 5
 MIN_WORDS = 10
 ROUNDS = 100
 SURE = 0.5
-BLAME, CATCH, MOST_BLAME = 0.005, 0.2, 0.01
+BLAME, CATCH, PRIOR = 0.05, 0.3, 0.5      # starting rates of bad votes, and their weight against the estimates
+
+# Lines that open with a symbol are markup: table rows, headings, list items, tags.
+MARKUP_LINE = r"(?m)^[\x20\t]*[#*$%&|<>][^\n]*$"
+# A word that ends in a repeated symbol or exclamation mark.
+TAILED_WORD = r"[^\s#*$%&|<>!]([#*$%&|<>!])\1+(?!\S)"
+PLAIN_WORD = r"(?<!\S)[(\"'«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[.,;:)\"'»]{0,2}[!?]?(?!\S)"
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def words_of(text: Column) -> Column:
@@ -65,7 +74,11 @@ def signals(df: DataFrame, text: str, name: str) -> DataFrame:
                 (F.length(value) - _without(value, SYMBOLS)).cast("long").alias("n_symbols"),
                 let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
                 _repeated_words(F.col(windows)).cast("long").alias("n_repeat_words"),
-                (F.length(value) - _without(value, "!")).cast("long").alias("n_shouts")))
+                (F.length(value) - _without(value, "!")).cast("long").alias("n_shouts"),
+                let(F.regexp_replace(value, MARKUP_LINE, ""), lambda x: F.length(x) - _without(x, SYMBOLS)).cast("long").alias("n_loose_symbols"),
+                F.regexp_count(value, F.lit(TAILED_WORD)).cast("long").alias("n_tailed_words"),
+                F.regexp_count(value, F.lit(PLAIN_WORD)).cast("long").alias("n_plain_words"),
+                F.regexp_count(value, F.lit(UNSPACED)).cast("long").alias("n_unspaced_chars")))
             .drop(source, words, windows))
 
 
@@ -74,16 +87,19 @@ def _vote(good: Column, bad: Column) -> Column:
 
 
 def votes(signal: Column) -> list[Column]:
-    """One column of -1, 0 or 1 per rule. Rules without enough text abstain."""
+    """One column of -1, 0 or 1 per rule. Rules without enough text, or without spaced words to judge, abstain."""
     n = F.greatest(signal["n_words"], F.lit(1))
     enough = signal["n_words"] >= MIN_WORDS
+    spaced = enough & (signal["n_unspaced_chars"] * 5 <= signal["word_chars"])
     share = lambda field: signal[field] / n
     return [
         _vote(signal["n_words"] >= 50, ~enough),
-        _vote(enough & (share("n_symbols") <= 0.02), enough & (share("n_symbols") > 0.1)),
+        _vote(enough & (share("n_loose_symbols") <= 0.1), enough & (share("n_loose_symbols") > 0.3)),
+        _vote(enough & (share("n_tailed_words") <= 0.05), enough & (share("n_tailed_words") > 0.2)),
+        _vote(spaced & (share("n_plain_words") >= 0.8), spaced & (share("n_plain_words") < 0.6)),
         _vote(enough & (share("n_repeat_words") <= 0.05), enough & (share("n_repeat_words") > 0.2)),
         _vote(enough & (share("n_shouts") <= 0.05), enough & (share("n_shouts") > 0.2)),
-        _vote(enough & share("word_chars").between(3, 7), enough & ~share("word_chars").between(2, 12)),
+        _vote(spaced & share("word_chars").between(3, 7), spaced & ~share("word_chars").between(2, 12)),
         _vote(enough & (signal["n_dup_lines"] == 0), signal["n_dup_lines"] * 10 > signal["n_words"]),
     ]
 
@@ -91,8 +107,9 @@ def votes(signal: Column) -> list[Column]:
 def fit_rules(patterns: Sequence[tuple[tuple[int, ...], int]]) -> tuple[float, list[tuple[float, float]]]:
     """Log odds of good, and per rule the log odds that a good and a bad vote add.
 
-    ``patterns``: distinct vote tuples with their document counts. Starts from rules that
-    each catch a fifth of the bad documents, as junk comes in kinds, and blame few good ones.
+    ``patterns``: distinct vote tuples with their document counts. Starts from rules that each
+    catch some of the bad documents, as junk comes in kinds, and blame few good ones. The start
+    counts like ``PRIOR`` further votes per vote cast, so a rule never becomes certain.
     """
     rules = range(len(patterns[0][0])) if patterns else range(0)
     good, blame = 0.8, [(BLAME, CATCH)] * len(rules)       # P(bad vote | good), P(bad vote | bad)
@@ -107,9 +124,9 @@ def fit_rules(patterns: Sequence[tuple[tuple[int, ...], int]]) -> tuple[float, l
         for j in rules:
             cast = [(w, n - w, pattern[j] < 0) for (pattern, n), w in zip(patterns, weight) if pattern[j]]
             on_good, on_bad = sum(w for w, _, _ in cast), sum(b for _, b, _ in cast)
-            a = (sum(w for w, _, bad in cast if bad) + BLAME) / (on_good + 1)
-            b = (sum(b for _, b, bad in cast if bad) + CATCH) / (on_bad + 1)
-            blame.append((min(a, b, MOST_BLAME), max(a, b)))   # rules are precise: they blame few good documents
+            a = (sum(w for w, _, bad in cast if bad) + BLAME * (PRIOR * on_good + 1)) / ((1 + PRIOR) * on_good + 1)
+            b = (sum(b for _, b, bad in cast if bad) + CATCH * (PRIOR * on_bad + 1)) / ((1 + PRIOR) * on_bad + 1)
+            blame.append((min(a, b), max(a, b)))       # a bad vote never speaks for a document
     return odds()
 
 

@@ -46,6 +46,32 @@ def test_good_documents_stay_and_junk_goes(spark):
     assert quality_rules.keep_good(spark, docs.limit(0), "").count() == 0
 
 
+CODE = """def total_{0}(rows, limit={0}):
+    best = {{}}
+    for key, value in rows.items():
+        if value > limit and key != "skip_{0}":
+            best[key] = best.get(key, 0) + value * 2 % 7
+    return sorted(best.items(), key=lambda x: -x[1])[:{0}]
+
+#include <vector>
+int main(int argc, char **argv) {{ return argc > {0} && argv[1] ? 1 : 0; }}
+"""
+CHINESE = "今天{0}天气很好，我们去公园散步，看见许多花。 " + " ".join(f"第{k}段讲述了河边的{{0}}座老桥和住在那里的人们。" for k in range(14))
+
+
+def test_clean_code_tables_and_chinese_text_stay(spark):
+    """Made-up texts of each kind beside prose and four kinds of junk."""
+    rng = random.Random(3)
+    names = lambda n: ["".join(rng.choice("abcdeiorst") for _ in range(rng.randint(2, 8))) for _ in range(n)]
+    table = lambda: "| name | size | price |\n|---|---|---|\n" + "\n".join(f"| {a} | {rng.randint(1, 99)} | {b} |" for a, b in zip(names(20), names(20)))
+    clean = [" ".join(names(80)) + "." for _ in range(200)] + [CODE.format(i) for i in range(5, 10)] + [table() for _ in range(5)] + [
+        CHINESE.format(i) for i in range(5)]
+    junk = [" ".join(w + rng.choice(["###", "&&&", "***"]) for w in names(80)) for _ in range(8)] + [
+        " | ".join(names(80)) for _ in range(4)] + [" ".join(w.upper() + "!!" for w in names(80)) for _ in range(4)] + ["again " * 80] * 4
+    kept = quality_rules.keep_good(spark, frame(spark, clean + junk), "")
+    assert sorted(row["doc_id"] for row in kept.collect()) == list(range(len(clean)))
+
+
 def valid(kind, value):
     digits = re.sub("[^0-9]", "", value)
     if kind == 1:
