@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import safe_div
 from marketloom.operators.prefix import exact_quantiles
 from marketloom.sources import tables
+from marketloom.sources.delimited import read_delimited
 
 # Window partition key of a series. The wide rows are hash-partitioned on
 # (store_id, item_id), which satisfies clustering on this superset.
@@ -29,9 +30,8 @@ def series_window(order_desc: bool = False):
     return Window.partitionBy(*SERIES).orderBy(order)
 
 
-def _price_maps(spark: SparkSession, folder: str) -> DataFrame:
+def _price_maps(prices: DataFrame) -> DataFrame:
     """One row per (store, item) with a week -> shelf price map."""
-    prices = tables.read(spark, folder, "item_prices")
     return prices.groupBy("store_id", "item_id").agg(
         F.map_from_entries(F.collect_list(F.struct("wm_yr_wk", "sell_price"))).alias("_prices"))
 
@@ -42,16 +42,21 @@ def wide_series(spark: SparkSession, folder: str, with_prices: bool = False) ->
     Packing first keeps the deduplication to one aggregate over a single array
     instead of one per day column. ``_day_nums`` gives each cell's day number.
     """
-    wide = tables.read_raw(spark, folder, "sales_wide")
+    prices = tables.read(spark, folder, "item_prices") if with_prices else None
+    return pack_series(tables.read_raw(spark, folder, "sales_wide"), prices)
+
+
+def pack_series(wide: DataFrame, prices: DataFrame | None = None) -> DataFrame:
+    """``wide_series`` of the given sales table, with a price map column if ``prices`` are given."""
     days = tables.day_columns(wide)
     if not days:
         raise ValueError("sales table has no d_<k> columns")
     nums = [int(c[2:]) for c in days]
     cells = "array(" + ", ".join(f"CAST(`{c}` AS INT)" for c in days) + ") AS _cells"
     packed = wide.selectExpr(*HIERARCHY, cells)
-    if with_prices:
-        packed = packed.join(_price_maps(spark, folder), ["store_id", "item_id"], "left")
-    extra = ["_prices"] if with_prices else []
+    if prices is not None:
+        packed = packed.join(_price_maps(prices), ["store_id", "item_id"], "left")
+    extra = ["_prices"] if prices is not None else []
     packed = packed.groupBy(*SERIES).agg(
         *[F.first(c).alias(c) for c in ["dept_id", "cat_id", "state_id", "_cells"] + extra])
     if nums == list(range(1, len(nums) + 1)):
@@ -80,9 +85,13 @@ def calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def long_sales_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Long sales with calendar fields and the weekly shelf price (null before listing)."""
-    wide = wide_series(spark, folder, with_prices=True)
+    return enrich_series(wide_series(spark, folder, with_prices=True), calendar(spark, folder))
+
+
+def enrich_series(wide: DataFrame, cal: DataFrame) -> DataFrame:
+    """``long_sales_enriched`` of packed series with their price maps."""
     long = explode_days(wide, HIERARCHY + ["_prices"])
-    cal = calendar(spark, folder).select(
+    cal = cal.select(
         "d", "wm_yr_wk", "weekday", "event_name_1", "event_type_1", "snap_CA", "snap_TX", "snap_WI")
     long = long.join(cal, "d", "left")
     long = long.withColumn("sell_price", F.try_element_at("_prices", F.col("wm_yr_wk"))).drop("_prices")
@@ -105,13 +114,40 @@ def write_long_sales(long: DataFrame, path: str) -> None:
 
 def ingest_store_sales(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Validate wide sales, write the enriched long table by store and read it back."""
+    return _store_long_sales(long_sales_enriched(spark, folder), out_path)
+
+
+def _store_long_sales(long: DataFrame, out_path: str | None) -> DataFrame:
     from marketloom.session import run_path
-    long = long_sales_enriched(spark, folder).select(*INGEST_COLUMNS)
+    spark, long = long.sparkSession, long.select(*INGEST_COLUMNS)
     path = out_path or run_path(spark, "long_sales")
     write_long_sales(long, path)
     return spark.read.schema(long.schema).parquet(path).select(*INGEST_COLUMNS)
 
 
+SALES_FILE_TYPES = {"date": "date", "wm_yr_wk": "int", "wday": "int", "month": "int", "year": "int",
+                    "snap_CA": "int", "snap_TX": "int", "snap_WI": "int", "sell_price": "double"}
+
+
+def _sales_file_type(name: str) -> str:
+    return "int" if name.startswith("d_") and name[2:].isdigit() else SALES_FILE_TYPES.get(name, "string")
+
+
+def ingest_sales_files(spark: SparkSession, folder: str, store_id: str | None = None, out_path: str | None = None) -> DataFrame:
+    """``ingest_store_sales`` from ``sales_wide.csv``, ``trade_calendar.csv`` and ``item_prices.csv`` in ``folder``.
+
+    The day columns are those that the header names ``d_<k>``. With ``store_id`` only that store is
+    loaded. An empty sales field is a missing value, not zero.
+    """
+    wide, cal, prices = (
+        read_delimited(spark, f"{folder}/{name}.csv", _sales_file_type, tables.REQUIRED[name])
+        for name in ("sales_wide", "trade_calendar", "item_prices"))
+    if store_id is not None:
+        wide, prices = wide.where(F.col("store_id") == store_id), prices.where(F.col("store_id") == store_id)
+    series = pack_series(wide, prices.dropDuplicates(tables.COPY_KEYS["item_prices"]))
+    return _store_long_sales(enrich_series(series, cal), out_path)
+
+
 def daily_totals(long: DataFrame) -> DataFrame:
     """(date, units): sum of non-null sales per day, 0 when all cells are null."""
     return long.groupBy("date").agg(F.coalesce(F.sum("sales"), F.lit(0)).cast("long").alias("units"))

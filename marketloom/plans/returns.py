@@ -7,7 +7,7 @@ Identity links use a linear star edge table and the components operator.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketloom.operators.components import connected_components, star_edges
@@ -398,3 +398,42 @@ def return_reason_trends(spark: SparkSession, folder: str) -> DataFrame:
     total = F.sum("n_returns").over(Window.partitionBy("week", "category"))
     return per.select("week", "category", "reason_code", "n_returns",
                       (F.col("n_returns") / total).alias("share_of_week"))
+
+
+def _fault(broken: Column, rule: str, ref: str) -> Column:
+    return F.when(broken, F.struct(F.lit(rule).alias("rule"), F.col(ref).alias("ref_id")))
+
+
+def ingest_returns_data(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Store customers, orders and returns, and set records aside that do not fit together.
+
+    Below ``out_dir``, ``orders`` and ``returns`` are each one table split into ``status=clean`` and
+    ``status=quarantine``, so every distinct record lies in exactly one of the two, with all its columns
+    and the list of its ``faults``. Every rule looks at the tables as delivered: setting an order aside
+    does not put its return at fault. A rerun on the same folder replaces the tables.
+
+    Returns one row per record and broken rule, with the id that the rule looked up. A null id is unknown.
+    """
+    from marketloom.session import run_path
+    out_dir = out_dir or run_path(spark, "returns_data")
+    cust, ords, rets = (tables.read_raw(spark, folder, name).distinct() for name in ENTITY_TABLES)
+    cust.write.mode("overwrite").parquet(f"{out_dir}/customers")
+
+    accounts = cust.where("customer_id IS NOT NULL").select("customer_id", F.lit(True).alias("_customer")).distinct()
+    known = ords.where("order_id IS NOT NULL").groupBy("order_id").agg(
+        F.lit(True).alias("_order"), F.max("was_returned").alias("_returned"))
+    no_customer = _fault(F.col("_customer").isNull(), "unknown_customer", "customer_id")
+    faults = {
+        "orders": (ords.join(accounts, "customer_id", "left"), [no_customer]),
+        "returns": (rets.join(accounts, "customer_id", "left").join(known, "order_id", "left"), [
+            no_customer, _fault(F.col("_order").isNull(), "unknown_order", "order_id"),
+            _fault(~F.col("_returned"), "order_not_returned", "order_id")]),
+    }
+    found = []
+    for name, (rows, rules) in faults.items():
+        checked = rows.withColumn("faults", F.array_compact(F.array(*rules))).drop("_customer", "_order", "_returned").withColumn(
+            "status", F.when(F.size("faults") == 0, "clean").otherwise("quarantine"))
+        checked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(f"{out_dir}/{name}")
+        stored = spark.read.schema(checked.schema).parquet(f"{out_dir}/{name}").where("status = 'quarantine'")
+        found.append(stored.select(F.lit(name).alias("source"), F.col(f"{name[:-1]}_id").alias("record_id"), F.inline("faults")))
+    return found[0].unionByName(found[1]).distinct()

@@ -243,3 +243,15 @@ SELECT week, category, reason_code, n_returns,
        n_returns / SUM(n_returns) OVER (PARTITION BY week, category) AS share_of_week
 FROM per
 """
+
+INGEST_RETURNS_DATA_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_lines), r AS (SELECT DISTINCT * FROM return_requests),
+known AS (SELECT order_id, bool_or(was_returned) AS returned FROM o WHERE order_id IS NOT NULL GROUP BY order_id)
+SELECT 'orders' AS source, order_id AS record_id, 'unknown_customer' AS rule, customer_id AS ref_id
+FROM o WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+UNION SELECT 'returns', return_id, 'unknown_customer', customer_id
+FROM r WHERE NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = r.customer_id)
+UNION SELECT 'returns', return_id, 'unknown_order', order_id
+FROM r WHERE NOT EXISTS (SELECT 1 FROM known WHERE known.order_id = r.order_id)
+UNION SELECT 'returns', return_id, 'order_not_returned', r.order_id FROM r JOIN known USING (order_id) WHERE NOT returned
+"""

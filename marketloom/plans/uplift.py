@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.columns import round_half_up, seeded_uniform
 from marketloom.operators.prefix import ordered_prefix, union_all
 from marketloom.sources import tables
+from marketloom.sources.delimited import read_delimited
 
 FEATURES = [f"f{i}" for i in range(12)]
 SPLIT_SEED = 42
@@ -24,6 +25,22 @@ def trials(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_raw(spark, folder, "uplift_trials")
 
 
+def ingest_experiment_file(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Load the experiment from (compressed) comma-separated text, key its rows and store them.
+
+    The file has no row key, and equal lines are different users, so every line gets a unique
+    ``row_key`` while it is read. Later jobs read the stored table, where the keys never change.
+    """
+    from marketloom.session import run_path
+    outcome = ["treatment", "conversion", "visit", "exposure"]
+    rows = read_delimited(spark, path, lambda name: "int" if name in outcome else "double" if name in FEATURES else "string",
+                          FEATURES + outcome)
+    keyed = rows.select(F.monotonically_increasing_id().alias("row_key"), *FEATURES, *outcome)
+    out_path = out_path or run_path(spark, "experiment")
+    keyed.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(keyed.schema).parquet(out_path)
+
+
 def summary_frame(df: DataFrame) -> DataFrame:
     def stats(frame):
         return frame.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("visit").cast("double")).alias("visit_rate"),
