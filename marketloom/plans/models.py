@@ -20,9 +20,9 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.sources.stored import save_finished
+from marketloom.sources.stored import load_models, save_finished, save_models
 from marketloom.functions.columns import round_half_up, seeded_uniform, sigmoid
-from marketloom.operators.prefix import ordered_prefix
+from marketloom.operators.prefix import ordered_prefix, union_all
 from marketloom.plans import classify, pricing, returns, uplift
 
 MODEL_SEED = 7
@@ -332,44 +332,108 @@ def logistic_expr(model: PipelineModel, inputs: dict[str, Column]) -> Column:
     return sigmoid(logit)
 
 
+def s_design(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({f"{c}_x_treat": F.col(c) * F.col("treatment") for c in uplift.FEATURES})
+
+
+S_FEATURES = uplift.FEATURES + ["treatment"] + [f"{c}_x_treat" for c in uplift.FEATURES]
+
+
+def fit_propensity(train: DataFrame) -> dict[str, PipelineModel]:
+    return {"propensity": logistic_model(uplift.FEATURES).fit(train)}
+
+
+def fit_arms(train: DataFrame) -> dict[str, PipelineModel]:
+    return {name: logistic_model(uplift.FEATURES).fit(train.where(F.col("treatment") == arm))
+            for name, arm in (("control", 0), ("treated", 1))}
+
+
+def fit_joint(train: DataFrame) -> dict[str, PipelineModel]:
+    return {"joint": logistic_model(S_FEATURES).fit(s_design(train))}
+
+
+def propensity(models: dict[str, PipelineModel]) -> Column:
+    return clip01(logistic_expr(models["propensity"], {}))
+
+
+def arm_rates(models: dict[str, PipelineModel]) -> tuple[Column, Column]:
+    """Conversion probability without and with treatment, from one model per arm."""
+    return clip01(logistic_expr(models["control"], {})), clip01(logistic_expr(models["treated"], {}))
+
+
+def joint_effect(models: dict[str, PipelineModel]) -> Column:
+    """Effect by the joint model: its score with treatment forced to 1 less that with 0."""
+    def forced(t: float) -> Column:
+        inputs = {"treatment": F.lit(t)}
+        inputs.update({f"{c}_x_treat": F.col(c) * F.lit(t) for c in uplift.FEATURES})
+        return logistic_expr(models["joint"], inputs)
+
+    return forced(1.0) - forced(0.0)
+
+
+def train_and_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col("part") == "train"), rows.where(F.col("part") == "test")
+
+
 def propensity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion probability of each test row from the features alone (treatment ignored)."""
-    rows = experiment_rows(spark, folder)
-    model = logistic_model(uplift.FEATURES).fit(rows.where(F.col("part") == "train"))
-    test = rows.where(F.col("part") == "test")
-    return test.select("row_id", clip01(logistic_expr(model, {})).alias("p_convert"))
+    train, test = train_and_test(experiment_rows(spark, folder))
+    return test.select("row_id", propensity(fit_propensity(train)).alias("p_convert"))
 
 
 def t_learner(spark: SparkSession, folder: str) -> DataFrame:
     """One conversion model per arm; cate = mu1 - mu0 on the test rows."""
-    rows = experiment_rows(spark, folder)
-    train = rows.where(F.col("part") == "train")
-    m0 = logistic_model(uplift.FEATURES).fit(train.where(F.col("treatment") == 0))
-    m1 = logistic_model(uplift.FEATURES).fit(train.where(F.col("treatment") == 1))
-    test = rows.where(F.col("part") == "test")
-    out = test.select("row_id", clip01(logistic_expr(m0, {})).alias("mu0"), clip01(logistic_expr(m1, {})).alias("mu1"))
-    return out.withColumn("cate", F.col("mu1") - F.col("mu0"))
+    train, test = train_and_test(experiment_rows(spark, folder))
+    mu0, mu1 = arm_rates(fit_arms(train))
+    return test.select("row_id", mu0.alias("mu0"), mu1.alias("mu1")).withColumn("cate", F.col("mu1") - F.col("mu0"))
 
 
-def s_design(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"{c}_x_treat": F.col(c) * F.col("treatment") for c in uplift.FEATURES})
+def s_learner(spark: SparkSession, folder: str) -> DataFrame:
+    """One model over features, treatment and interactions; scored with treatment forced to 1 and 0."""
+    train, test = train_and_test(experiment_rows(spark, folder))
+    return test.select("row_id", joint_effect(fit_joint(train)).alias("cate"))
 
 
-S_FEATURES = uplift.FEATURES + ["treatment"] + [f"{c}_x_treat" for c in uplift.FEATURES]
+TARGETING_MODELS = ("propensity", "t_learner", "s_learner")
 
 
-def s_learner(spark: SparkSession, folder: str) -> DataFrame:
-    """One model over features, treatment and interactions; scored with treatment forced to 1 and 0."""
-    rows = s_design(experiment_rows(spark, folder))
-    model = logistic_model(S_FEATURES).fit(rows.where(F.col("part") == "train"))
-    test = rows.where(F.col("part") == "test")
+def targeting_scores(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """``rows`` with one column per targeting model: whom each would treat first."""
+    mu0, mu1 = arm_rates(models)
+    return rows.withColumns({"propensity": propensity(models), "t_learner": mu1 - mu0, "s_learner": joint_effect(models)})
 
-    def forced(t: float) -> dict[str, Column]:
-        inputs = {"treatment": F.lit(t)}
-        inputs.update({f"{c}_x_treat": F.col(c) * F.lit(t) for c in uplift.FEATURES})
-        return inputs
 
-    return test.select("row_id", (logistic_expr(model, forced(1.0)) - logistic_expr(model, forced(0.0))).alias("cate"))
+def uplift_model_comparison(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Judge the propensity, T- and S-learner models as targeting policies on the same held-out rows.
+
+    All models are fitted on the training part, stored together below ``store`` and reloaded for scoring.
+    One row per model and budget: uplift and incremental conversions among the rows targeted first, the
+    model's Qini coefficient, and the average effect over all held-out rows, which a useful policy beats.
+    """
+    from marketloom.session import run_path
+    store = store or run_path(spark, "uplift_models")
+    train, test = train_and_test(experiment_rows(spark, folder))
+    train = train.persist()
+    save_models(spark, fit_propensity(train) | fit_arms(train) | fit_joint(train), f"{store}/models")
+    train.unpersist()
+
+    scored = targeting_scores(load_models(spark, f"{store}/models"), test).select(
+        "row_id", "segment", "treatment", F.col("label").alias("conversion"), *TARGETING_MODELS)
+    scored.write.mode("overwrite").parquet(f"{store}/scores")
+    scored = spark.read.schema(scored.schema).parquet(f"{store}/scores")
+    n = scored.count()
+    arm = lambda treated: F.avg(F.when(F.col("treatment") == treated, F.col("conversion")))
+    effect = scored.agg((arm(1) - arm(0)).alias("ate"))
+    results = []
+    for model in TARGETING_MODELS:
+        ranking = uplift.ranked(scored, model)
+        ranking.write.mode("overwrite").parquet(f"{store}/rankings/{model}")       # read several times below
+        ranking = spark.read.schema(ranking.schema).parquet(f"{store}/rankings/{model}")
+        qini = uplift.qini_coefficient(ranking).select(round_half_up("qini", 4).alias("qini"))
+        results.append(uplift.budget_uplift(ranking, n).select(F.lit(model).alias("model"), "*").crossJoin(F.broadcast(qini)))
+    out = union_all(results).crossJoin(F.broadcast(effect))
+    out.write.mode("overwrite").parquet(f"{store}/comparison")
+    return spark.read.schema(out.schema).parquet(f"{store}/comparison")
 
 
 # -------------------------------------------------------------- conversion model

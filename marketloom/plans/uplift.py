@@ -163,14 +163,19 @@ def _trapezoid(points: DataFrame, x: str, y: str) -> DataFrame:
         .agg(F.coalesce(F.sum("_a"), F.lit(0.0)).alias("area"))
 
 
-def qini_metrics_frame(pref: DataFrame, local_bins: int = 60) -> DataFrame:
+def qini_coefficient(pref: DataFrame) -> DataFrame:
+    """One row: area between the gain curve of every rank and its diagonal."""
     tot = _arm_totals(pref)
     g = pref.crossJoin(F.broadcast(tot)).withColumn("G", _global_gain())
     agg = g.agg(F.sum("G").alias("_sum"), F.max(F.when(F.col("rank") == 1, F.col("G"))).alias("_g1"),
                 F.max(F.when(F.col("rank") == F.col("n"), F.col("G"))).alias("_gn"), F.first("n").alias("_n"))
     n = F.col("_n").cast("double")
-    qini = agg.select(((F.col("_sum") - (F.col("_g1") + F.col("_gn")) / 2.0) / n
+    return agg.select(((F.col("_sum") - (F.col("_g1") + F.col("_gn")) / 2.0) / n
                        - F.col("_gn") * (1.0 - 1.0 / (n * n)) / 2.0).alias("qini"))
+
+
+def qini_metrics_frame(pref: DataFrame, local_bins: int = 60) -> DataFrame:
+    tot = _arm_totals(pref)
     pts = qini_points(pref).withColumn("_d", F.col("gain") - F.col("baseline"))
     auuc = _trapezoid(pts, "fraction", "_d").select(F.col("area").alias("auuc"))
     spark = pref.sparkSession
@@ -184,7 +189,7 @@ def qini_metrics_frame(pref: DataFrame, local_bins: int = 60) -> DataFrame:
     g_last = local.agg(F.max_by("g", "x").alias("_gl"))
     local = local.crossJoin(g_last).withColumn("_d", F.col("g") - F.col("_gl") * F.col("x"))
     ql = _trapezoid(local, "x", "_d").select(F.col("area").alias("qini_local"))
-    return qini.crossJoin(auuc).crossJoin(ql)
+    return qini_coefficient(pref).crossJoin(auuc).crossJoin(ql)
 
 
 def qini_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,20 +206,19 @@ def _at_ranks(pref: DataFrame, cuts: DataFrame) -> DataFrame:
     return hits.unionByName(zeros)
 
 
+def budget_uplift(pref: DataFrame, n: int, budgets=BUDGETS) -> DataFrame:
+    """Uplift and incremental conversions among the first max(1, floor(n k)) of ``n`` ranked rows."""
+    cuts = pref.sparkSession.createDataFrame([(float(k), max(1, int(n * k))) for k in budgets], "k double, rank long")
+    rate = F.when((F.col("nt") > 0) & (F.col("nc") > 0),
+                  F.col("yt") / F.col("nt") - F.col("yc") / F.col("nc")).otherwise(F.lit(0.0))
+    return _at_ranks(pref, cuts).select("k", F.col("rank").alias("n_targeted"), round_half_up(rate, 6).alias("uplift_at_k"),
+                                        round_half_up(rate * F.col("rank"), 1).alias("incremental"))
+
+
 def targeting_frame(df: DataFrame, scores: dict[str, str] = SCORES, budgets=BUDGETS) -> DataFrame:
     n = df.count()
-    spark = df.sparkSession
-    frames = []
-    for model, sql in scores.items():
-        pref = ranked(df, sql)
-        cuts = spark.createDataFrame([(float(k), max(1, int(n * k))) for k in budgets], "k double, rank long")
-        at = _at_ranks(pref, cuts)
-        rate = F.when((F.col("nt") > 0) & (F.col("nc") > 0),
-                      F.col("yt") / F.col("nt") - F.col("yc") / F.col("nc")).otherwise(F.lit(0.0))
-        frames.append(at.select(F.lit(model).alias("model"), "k", F.col("rank").alias("n_targeted"),
-                                round_half_up(rate, 6).alias("uplift_at_k"),
-                                round_half_up(rate * F.col("rank"), 1).alias("incremental")))
-    return union_all(frames)
+    return union_all([budget_uplift(ranked(df, sql), n, budgets).select(F.lit(model).alias("model"), "*")
+                      for model, sql in scores.items()])
 
 
 def targeting_comparison(spark: SparkSession, folder: str) -> DataFrame:

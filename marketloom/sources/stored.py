@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +37,21 @@ def save_finished(model, path: str) -> None:
 def model_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``save_finished`` stored a whole model at ``path``."""
     return finished(spark, f"{path}/complete")
+
+
+def save_models(spark: SparkSession, models: dict[str, PipelineModel], path: str) -> None:
+    """Store models that belong together, so that readers see all of one fit or all of another.
+
+    Each call writes to a folder of its own; ``current``, written last, names the one to load.
+    """
+    version = uuid.uuid4().hex
+    for name, model in models.items():
+        model.save(f"{path}/{version}/{name}")
+    spark.createDataFrame([(version, name) for name in models], "version string, name string").coalesce(1).write.mode(
+        "overwrite").parquet(f"{path}/current")
+
+
+def load_models(spark: SparkSession, path: str) -> dict[str, PipelineModel]:
+    """The models last stored by ``save_models``, by name."""
+    return {row["name"]: PipelineModel.load(f"{path}/{row['version']}/{row['name']}")
+            for row in spark.read.parquet(f"{path}/current").collect()}

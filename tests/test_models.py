@@ -163,3 +163,28 @@ def test_stored_models_score_identically(spark, small_dir):
     assert set(out) == {"return_likelihood", "fraud_flags"}
     for r in out.values():
         assert r["n_rows"] > 0 and r["n_different"] == 0 and r["max_abs_diff"] == 0.0
+
+
+def test_uplift_models_are_compared_on_the_same_rows(spark, small_dir, tmp_path):
+    from marketloom.sources.stored import load_models
+    store = str(tmp_path)
+    got = {(r["model"], r["k"]): r for r in models.uplift_model_comparison(spark, small_dir, store).collect()}
+    test = models.train_and_test(models.experiment_rows(spark, small_dir))[1]
+    again = models.targeting_scores(load_models(spark, f"{store}/models"), test).toPandas().set_index("row_id").sort_index()
+    kept = spark.read.parquet(f"{store}/scores").toPandas().set_index("row_id").sort_index()
+    assert len(got) == 3 * 8 and (again[list(models.TARGETING_MODELS)] == kept[list(models.TARGETING_MODELS)]).all().all()
+    n, treated = len(kept), kept.treatment == 1
+    effect = kept.conversion[treated].mean() - kept.conversion[~treated].mean()
+    for model in models.TARGETING_MODELS:
+        order = kept.reset_index().sort_values([model, "row_id"], ascending=[False, True])
+        t, y = order.treatment, order.conversion
+        gain = ((t * y).cumsum() - ((1 - t) * y).cumsum() * t.sum() / max((1 - t).sum(), 1)).tolist()
+        qini = (sum(gain) - (gain[0] + gain[-1]) / 2) / n - gain[-1] * (1 - 1 / n ** 2) / 2
+        for k in (0.05, 0.2, 0.5):
+            top = order.head(max(1, int(n * k)))
+            a, b = top.conversion[top.treatment == 1], top.conversion[top.treatment == 0]
+            rate = a.mean() - b.mean() if len(a) and len(b) else 0.0
+            row = got[model, k]
+            assert row["n_targeted"] == len(top) and abs(row["uplift_at_k"] - rate) < 1e-6
+            assert abs(row["incremental"] - rate * len(top)) < 0.051 and abs(row["qini"] - qini) < 1e-4
+            assert abs(row["ate"] - effect) < 1e-9
