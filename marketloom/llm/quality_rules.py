@@ -31,8 +31,9 @@ BLAME, CATCH, PRIOR = 0.05, 0.3, 0.5      # starting rates of bad votes, and the
 MARKUP_LINE = r"(?m)^[\x20\t]*[#*$%&|<>][^\n]*$"
 # A word that ends in a repeated symbol or exclamation mark.
 TAILED_WORD = r"[^\s#*$%&|<>!]([#*$%&|<>!])\1+(?!\S)"
-PLAIN_WORD = r"(?<!\S)[(\"'«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[.,;:)\"'»]{0,2}[!?]?(?!\S)"
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+PLAIN_WORD = r"(?:^|\s)[(\"'«¿¡]?\p{L}[\p{L}\p{M}'’-]*+[.,;:)\"'»]{0,2}[!?]?(?!\S)"
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = r"[฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}]"
 
 
 def words_of(text: Column) -> Column:
