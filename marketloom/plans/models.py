@@ -281,21 +281,24 @@ def load_fraud_model(spark: SparkSession, path: str) -> tuple[PipelineModel, flo
     return model, float(threshold)
 
 
-def fraud_flags(spark: SparkSession, folder: str, model_path: str | None = None,
-                out_path: str | None = None) -> DataFrame:
-    """Train, store and apply the cost-weighted fraud model to every distinct return."""
-    from marketloom.session import run_path
+def stored_fraud(spark: SparkSession, folder: str, store: str) -> tuple[PipelineModel, float, DataFrame]:
+    """Fit the fraud model and store it with its medians and threshold; also returns its cached rows with their part."""
     base, medians = fraud_base_and_medians(spark, folder)
-    store = _store(spark, "fraud_flags", model_path)
     medians.write.mode("overwrite").parquet(f"{store}/medians")
     medians = spark.read.parquet(f"{store}/medians")
-    rows = fraud_rows(returns.fill_medians(base, medians)).persist()
-    model, threshold, _ = train_fraud(rows)
+    model, threshold, split = train_fraud(fraud_rows(returns.fill_medians(base, medians)).persist())
     save_threshold(spark, threshold, f"{store}/threshold")
     save_model(model, f"{store}/pipeline")  # last: its marker stands for the whole store
+    return model, threshold, split
+
+
+def fraud_flags(spark: SparkSession, folder: str, model_path: str | None = None,
+                out_path: str | None = None) -> DataFrame:
+    """Train, store and apply the cost-weighted fraud model to every distinct return."""
+    from marketloom.session import run_path
+    model, threshold, rows = stored_fraud(spark, folder, _store(spark, "fraud_flags", model_path))
     path = out_path or run_path(spark, "flagged_returns")
     score_returns(model, threshold, rows).drop("_p", "label").write.mode("overwrite").parquet(path)
-    rows.unpersist()
     return spark.read.parquet(path)
 
 

@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
@@ -55,3 +55,21 @@ def load_models(spark: SparkSession, path: str) -> dict[str, PipelineModel]:
     """The models last stored by ``save_models``, by name."""
     return {row["name"]: PipelineModel.load(f"{path}/{row['version']}/{row['name']}")
             for row in spark.read.parquet(f"{path}/current").collect()}
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table published at ``path`` by ``df`` and read it back.
+
+    As with models, each call writes a version of its own and ``current``, written last, names the one to
+    read. Readers see one run's whole table, also while the next run writes or after it fails, and runs at
+    the same time do not disturb each other. Earlier versions stay until the owner of ``path`` removes them.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.parquet(f"{path}/{version}")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").parquet(f"{path}/current")
+    return spark.read.parquet(f"{path}/{version}")
+
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The table last published at ``path``."""
+    return spark.read.parquet(f"{path}/{spark.read.parquet(f'{path}/current').first()['version']}")
