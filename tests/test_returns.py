@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from marketloom.operators.components import connected_components, star_edges
@@ -59,3 +61,17 @@ def test_rule_score_example(spark):
                                "item_price double")
     r = returns.rule_scores(df).collect()[0]
     assert abs(r.risk_score - 0.85) < 1e-12 and r.risk_label == "High"
+
+
+def test_parts_by_time_are_told_by_comparison_alone(spark):
+    days = [dt.date(2024, 1, 1 + i % 3) for i in range(50)]
+    rows = [(day, f"o{i:02d}") for i, day in enumerate(days)]
+    split = returns.time_rank_split(spark.createDataFrame(rows, "day date, key string"), "day", "key")
+    assert {row["key"] for row in split.where("part = 'train'").collect()} == {key for _, key in sorted(rows)[:40]}
+    plan = split._jdf.queryExecution().optimizedPlan().toString()       # every pass of a model's fit repeats this plan
+    assert "Window" not in plan and "Join" not in plan
+
+
+def test_fraud_features_are_joined_once(spark, small_dir):
+    plan = returns.fraud_features_all(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftOuter" not in plan
