@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from marketloom.plans import features, features_sql
+from marketloom.plans import demand, features, features_sql
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -63,3 +63,9 @@ def test_lags_do_not_cross_series(spark):
     b = _series(spark, [100, 200, 300]).withColumn("id", F.lit("B")).withColumn("item_id", F.lit("J"))
     got = features.add_lags(a.unionByName(b), lags=(1,)).where("id = 'B'").orderBy("date").collect()
     assert got[0]["sales_lag_1"] is None and got[1]["sales_lag_1"] == 100
+
+
+def test_small_code_tables_do_not_move_the_sales(spark, small_dir):
+    long = demand.long_sales(spark, small_dir)
+    coded = features.apply_codes(long, features.stored_codes(spark, small_dir))
+    assert "SortMergeJoin" not in coded._jdf.queryExecution().executedPlan().toString()
