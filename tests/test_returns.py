@@ -75,3 +75,20 @@ def test_parts_by_time_are_told_by_comparison_alone(spark):
 def test_fraud_features_are_joined_once(spark, small_dir):
     plan = returns.fraud_features_all(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftOuter" not in plan
+
+
+def test_fraud_features_read_stored_orders(spark, small_dir, monkeypatch):
+    given, build = [], returns.fraud_base
+
+    def fraud_base(rets, ords, *rest):
+        given.extend(rets.inputFiles() + ords.inputFiles())
+        return build(rets, ords, *rest)
+
+    monkeypatch.setattr(returns, "fraud_base", fraud_base)
+    returns.fraud_features(spark, small_dir)
+    assert given and not [path for path in given if "/order_lines.parquet" in path or "/return_requests.parquet" in path]
+
+
+def test_order_history_keeps_all_partitions(spark, small_dir):
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert returns.point_in_time_rollup(spark, small_dir).rdd.getNumPartitions() == width
