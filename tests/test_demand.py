@@ -40,3 +40,9 @@ def test_missing_id_column_fails(spark, tmp_path, odd_dir):
     bad.write.parquet(str(tmp_path / "sales_wide.parquet"))
     with pytest.raises(ValueError):
         demand.long_sales(spark, str(tmp_path))
+
+
+def test_partitions_follow_the_number_of_series(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(demand, "SERIES_PER_PART", 1)
+    n = demand.wide_series(spark, small_dir).count()
+    assert demand.long_sales(spark, small_dir).rdd.getNumPartitions() >= n
